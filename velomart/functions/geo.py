@@ -20,8 +20,11 @@ _MANTISSA_MASK = (1 << 52) - 1
 
 
 def _le_bits(hex_digits: Column) -> Column:
-    """The 64-bit pattern of 8 little-endian bytes given as 16 hex digits."""
-    big_endian = F.concat(*[F.substring(hex_digits, 15 - 2 * i, 2) for i in range(8)])
+    """The 64-bit pattern of 8 little-endian bytes given as 16 hex digits.
+
+    Reversing the digits and then swapping each pair reverses the byte order.
+    """
+    big_endian = F.regexp_replace(F.reverse(hex_digits), "(.)(.)", "$2$1")
     return F.conv(big_endian, 16, -10).cast("long")
 
 
@@ -46,7 +49,6 @@ def with_point(df: DataFrame, source: str, lat: str = "latitude", lon: str = "lo
     patterns, doubles); the optimizer keeps them apart because each
     intermediate is used several times, so every step stays compiled.
     """
-    tmp = ["_pt_bin", "_pt_ok", "_pt_lat_hex", "_pt_lon_hex", "_pt_lat_bits", "_pt_lon_bits"]
     staged = (
         df.withColumn("_pt_bin", F.try_to_binary(F.col(source), F.lit("base64")))
         .withColumn(
@@ -63,8 +65,9 @@ def with_point(df: DataFrame, source: str, lat: str = "latitude", lon: str = "lo
         .withColumn("_pt_lon", _bits_to_double(F.col("_pt_lon_bits")))
     )
     both = F.col("_pt_lat").isNotNull() & F.col("_pt_lon").isNotNull()
-    return (
-        staged.withColumn(lat, F.when(both, F.col("_pt_lat")))
-        .withColumn(lon, F.when(both, F.col("_pt_lon")))
-        .drop(*tmp, "_pt_lat", "_pt_lon")
-    )
+    decoded = F.struct(F.when(both, F.col("_pt_lat")).alias(lat), F.when(both, F.col("_pt_lon")).alias(lon))
+    keep = [c for c in df.columns if c not in (lat, lon)]
+    # The one-row generator keeps later filters on the coordinates from being
+    # rewritten into the decoding expression (filters are not pushed through
+    # a generator's output), so the decoding is evaluated once per row.
+    return staged.select(*keep, F.inline(F.array(decoded)))

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velomart.plans import reports
+from velomart.plans.history import replay_product
+from velomart.plans.incremental import FactLoader
+from velomart.plans.refresh import bi_refresh as refresh_bi
 from velomart.plans.warehouse import SalesWarehouse, open_warehouse
+from velomart.session import new_run_folder
+from velomart.sources.files import export_json as write_json
+from velomart.sources.files import export_summary
+from velomart.plans.cleanse import MODEL_SOURCES
 
 _OPEN: dict[tuple[str, str], SalesWarehouse] = {}
 
@@ -218,6 +225,47 @@ def filtered_report(spark: SparkSession, raw_root: str) -> DataFrame:
     return reports.filtered_report(warehouse(spark, raw_root).report("monthly_trend"), EXAMPLE_FILTERS)
 
 
+# ---------------------------------------------------------------- one step at a time
+
+
+def scd2_replay_product(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Product history built snapshot by snapshot, stored after each, last one replayed."""
+    wh = warehouse(spark, raw_root)
+    return replay_product(
+        spark,
+        wh.clean("product"),
+        wh.clean("product_subcategory"),
+        wh.clean("product_category"),
+        wh.clean("order_detail"),
+        new_run_folder(spark, "replay_product"),
+    )
+
+
+def fact_incremental_upsert(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The fact loaded delivery by delivery, upserted at line grain, last load rerun."""
+    wh = warehouse(spark, raw_root)
+    loader = FactLoader(spark, wh, new_run_folder(spark, "fact_loads"))
+    loader.run()
+    times = loader.pending() or None
+    last = loader.table.last()
+    if times is None and last is not None:
+        loader.run_load(last["applied_at"])
+    return loader.table.current()
+
+
+def export_json(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each raw table dumped to its own folder of ten JSON files, then counted back."""
+    wh = warehouse(spark, raw_root)
+    folders = write_json({s: wh.raw(s) for s in MODEL_SOURCES}, new_run_folder(spark, "export"), files=10)
+    return export_summary(spark, folders)
+
+
+def bi_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Marts and dashboard datasets rebuilt from the stored star; rows per written table."""
+    counts, _audits = refresh_bi(spark, warehouse(spark, raw_root), new_run_folder(spark, "bi"))
+    return counts
+
+
 # ---------------------------------------------------------------- audits
 
 

@@ -68,6 +68,10 @@ class SalesWarehouse:
         self._layers[name] = df
         return df
 
+    def use_layer(self, name: str, df: DataFrame) -> None:
+        """Serve ``name`` from ``df`` (for example a stored table) instead of building it."""
+        self._layers[name] = df
+
     # ------------------------------------------------------------------ silver
 
     def clean(self, source: str) -> DataFrame:
