@@ -1,8 +1,240 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each statement reads the raw tables registered as views under their own
-names and must return the same rows as the job of the same name.  They
-serve as independent tests of the Spark jobs.
+Each statement reads the raw tables, registered as views under their own
+names, and must return the same rows as the job of the same name.  They are
+written independently of the Spark code and serve as its tests.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# Text time to timestamp: ISO 'T' or a space between date and time; anything
+# malformed or impossible gives NULL.
+_TS = "try_strptime(regexp_replace({c}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}}) ', '\\1T'), '%Y-%m-%dT%H:%M:%S')"
+
+
+def _ts(c: str) -> str:
+    return _TS.format(c=c)
+
+
+CLEAN_ORDER_HEADER_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(SalesOrderID AS BIGINT) AS sales_order_id,
+         TRY_CAST(RevisionNumber AS INTEGER) AS revision_number,
+         {_ts('OrderDate')} AS order_date,
+         {_ts('DueDate')} AS due_date,
+         {_ts('ShipDate')} AS ship_date,
+         TRY_CAST(Status AS INTEGER) AS status,
+         OnlineOrderFlag AS online_order_flag,
+         SalesOrderNumber AS sales_order_number,
+         PurchaseOrderNumber AS purchase_order_number,
+         AccountNumber AS account_number,
+         CustomerID AS customer_id,
+         SalesPersonID AS sales_person_id,
+         TerritoryID AS territory_id,
+         BillToAddressID AS bill_to_address_id,
+         ShipToAddressID AS ship_to_address_id,
+         ShipMethodID AS ship_method_id,
+         CreditCardID AS credit_card_id,
+         CreditCardApprovalCode AS credit_card_approval_code,
+         CurrencyRateID AS currency_rate_id,
+         TRY_CAST(SubTotal AS DECIMAL(18,4)) AS sub_total,
+         TRY_CAST(TaxAmt AS DECIMAL(18,4)) AS tax_amount,
+         TRY_CAST(Freight AS DECIMAL(18,4)) AS freight,
+         TRY_CAST(TotalDue AS DECIMAL(18,4)) AS total_due,
+         rowguid AS row_guid,
+         {_ts('ModifiedDate')} AS modified_at,
+         extract_file AS source_file,
+         extracted_at
+  FROM order_header
+) t
+WHERE sales_order_id IS NOT NULL AND sales_order_number IS NOT NULL AND customer_id IS NOT NULL
+  AND order_date IS NOT NULL AND modified_at IS NOT NULL
+  AND coalesce(due_date IS NULL OR due_date >= order_date, false)
+  AND coalesce(ship_date IS NULL OR ship_date >= order_date, false)
+  AND coalesce(sub_total >= 0, false) AND coalesce(tax_amount >= 0, false)
+  AND coalesce(freight >= 0, false) AND coalesce(total_due >= 0, false)
+"""
+
+CLEAN_ORDER_DETAIL_SQL = f"""
+SELECT * FROM (
+  SELECT SalesOrderID AS sales_order_id,
+         SalesOrderDetailID AS sales_order_detail_id,
+         CarrierTrackingNumber AS carrier_tracking_number,
+         TRY_CAST(OrderQty AS INTEGER) AS order_quantity,
+         ProductID AS product_id,
+         SpecialOfferID AS special_offer_id,
+         TRY_CAST(UnitPrice AS DECIMAL(18,4)) AS unit_price,
+         TRY_CAST(UnitPriceDiscount AS DECIMAL(18,4)) AS unit_price_discount,
+         TRY_CAST(LineTotal AS DECIMAL(18,4)) AS line_total,
+         rowguid AS row_guid,
+         {_ts('ModifiedDate')} AS modified_at,
+         extract_file AS source_file,
+         extracted_at
+  FROM order_detail
+) t
+WHERE sales_order_id IS NOT NULL AND sales_order_detail_id IS NOT NULL AND product_id IS NOT NULL
+  AND special_offer_id IS NOT NULL AND modified_at IS NOT NULL
+  AND coalesce(order_quantity > 0, false) AND coalesce(unit_price >= 0, false)
+  AND coalesce(line_total >= 0, false) AND coalesce(unit_price_discount BETWEEN 0 AND 1, false)
+"""
+
+CLEAN_PRODUCT_SQL = f"""
+SELECT * FROM (
+  SELECT ProductID AS product_id, ProductNumber AS product_number, Name AS product_name,
+         MakeFlag AS make_flag, FinishedGoodsFlag AS finished_goods_flag, Color AS color,
+         TRY_CAST(SafetyStockLevel AS INTEGER) AS safety_stock_level,
+         TRY_CAST(ReorderPoint AS INTEGER) AS reorder_point,
+         TRY_CAST(StandardCost AS DECIMAL(18,4)) AS standard_cost,
+         TRY_CAST(ListPrice AS DECIMAL(18,4)) AS list_price,
+         Size AS size, SizeUnitMeasureCode AS size_unit_measure_code,
+         WeightUnitMeasureCode AS weight_unit_measure_code,
+         TRY_CAST(Weight AS DECIMAL(18,4)) AS weight,
+         TRY_CAST(DaysToManufacture AS INTEGER) AS days_to_manufacture,
+         ProductLine AS product_line, Class AS class, Style AS style,
+         ProductSubcategoryID AS product_subcategory_id, ProductModelID AS product_model_id,
+         {_ts('SellStartDate')} AS sell_start_date,
+         {_ts('SellEndDate')} AS sell_end_date,
+         rowguid AS row_guid, {_ts('ModifiedDate')} AS modified_at,
+         extract_file AS source_file, extracted_at
+  FROM product
+) t
+WHERE product_id IS NOT NULL AND product_number IS NOT NULL AND modified_at IS NOT NULL
+  AND coalesce(safety_stock_level >= 0, false) AND coalesce(reorder_point >= 0, false)
+  AND coalesce(standard_cost >= 0, false) AND coalesce(list_price >= 0, false)
+  AND coalesce(days_to_manufacture >= 0, false)
+  AND coalesce(weight IS NULL OR weight >= 0, false)
+  AND coalesce(sell_end_date IS NULL OR sell_start_date IS NULL OR sell_end_date >= sell_start_date, false)
+"""
+
+CLEAN_PRODUCT_SUBCATEGORY_SQL = f"""
+SELECT * FROM (
+  SELECT ProductSubcategoryID AS product_subcategory_id, ProductCategoryID AS product_category_id,
+         Name AS product_subcategory_name, rowguid AS row_guid,
+         {_ts('ModifiedDate')} AS modified_at, extract_file AS source_file, extracted_at
+  FROM product_subcategory
+) t
+WHERE product_subcategory_id IS NOT NULL AND product_category_id IS NOT NULL AND modified_at IS NOT NULL
+"""
+
+CLEAN_PRODUCT_CATEGORY_SQL = f"""
+SELECT * FROM (
+  SELECT ProductCategoryID AS product_category_id, Name AS product_category_name, rowguid AS row_guid,
+         {_ts('ModifiedDate')} AS modified_at, extract_file AS source_file, extracted_at
+  FROM product_category
+) t
+WHERE product_category_id IS NOT NULL AND modified_at IS NOT NULL
+"""
+
+CLEAN_SALES_CUSTOMER_SQL = f"""
+SELECT * FROM (
+  SELECT CustomerID AS customer_id, PersonID AS person_id, StoreID AS store_id, TerritoryID AS territory_id,
+         AccountNumber AS account_number, rowguid AS row_guid,
+         {_ts('ModifiedDate')} AS modified_at, extract_file AS source_file, extracted_at
+  FROM sales_customer
+) t
+WHERE customer_id IS NOT NULL AND modified_at IS NOT NULL
+"""
+
+CLEAN_STATE_PROVINCE_SQL = f"""
+SELECT * FROM (
+  SELECT StateProvinceID AS state_province_id, StateProvinceCode AS state_province_code,
+         CountryRegionCode AS country_region_code, IsOnlyStateProvinceFlag AS is_only_state_province_flag,
+         Name AS state_province_name, TerritoryID AS territory_id, rowguid AS row_guid,
+         {_ts('ModifiedDate')} AS modified_at, extract_file AS source_file, extracted_at
+  FROM state_province
+) t
+WHERE state_province_id IS NOT NULL AND country_region_code IS NOT NULL AND modified_at IS NOT NULL
+"""
+
+CLEAN_SALES_TERRITORY_SQL = f"""
+SELECT * FROM (
+  SELECT TerritoryID AS territory_id, Name AS territory_name, CountryRegionCode AS country_region_code,
+         "Group" AS territory_group,
+         TRY_CAST(SalesYTD AS DECIMAL(18,4)) AS sales_ytd,
+         TRY_CAST(SalesLastYear AS DECIMAL(18,4)) AS sales_last_year,
+         TRY_CAST(CostYTD AS DECIMAL(18,4)) AS cost_ytd,
+         TRY_CAST(CostLastYear AS DECIMAL(18,4)) AS cost_last_year,
+         rowguid AS row_guid, {_ts('ModifiedDate')} AS modified_at,
+         extract_file AS source_file, extracted_at
+  FROM sales_territory
+) t
+WHERE territory_id IS NOT NULL AND modified_at IS NOT NULL
+  AND coalesce(sales_ytd >= 0, false) AND coalesce(sales_last_year >= 0, false)
+  AND coalesce(cost_ytd >= 0, false) AND coalesce(cost_last_year >= 0, false)
+"""
+
+CLEAN_SPECIAL_OFFER_SQL = f"""
+SELECT * FROM (
+  SELECT SpecialOfferID AS special_offer_id, Description AS description,
+         TRY_CAST(DiscountPct AS DECIMAL(10,4)) AS discount_pct,
+         "Type" AS promotion_type, Category AS promotion_category,
+         {_ts('StartDate')} AS start_date, {_ts('EndDate')} AS end_date,
+         TRY_CAST(MinQty AS INTEGER) AS min_qty, TRY_CAST(MaxQty AS INTEGER) AS max_qty,
+         rowguid AS row_guid, {_ts('ModifiedDate')} AS modified_at,
+         extract_file AS source_file, extracted_at
+  FROM special_offer
+) t
+WHERE special_offer_id IS NOT NULL AND modified_at IS NOT NULL
+  AND coalesce(discount_pct BETWEEN 0 AND 1, false) AND coalesce(min_qty >= 0, false)
+  AND coalesce(max_qty IS NULL OR max_qty >= min_qty, false) AND coalesce(end_date >= start_date, false)
+"""
+
+CLEAN_CURRENCY_RATE_SQL = f"""
+SELECT * FROM (
+  SELECT CurrencyRateID AS currency_rate_id, {_ts('CurrencyRateDate')} AS currency_rate_date,
+         FromCurrencyCode AS from_currency_code, ToCurrencyCode AS to_currency_code,
+         TRY_CAST(AverageRate AS DECIMAL(18,6)) AS average_rate,
+         TRY_CAST(EndOfDayRate AS DECIMAL(18,6)) AS end_of_day_rate,
+         {_ts('ModifiedDate')} AS modified_at, extract_file AS source_file, extracted_at
+  FROM currency_rate
+) t
+WHERE currency_rate_id IS NOT NULL AND modified_at IS NOT NULL
+  AND coalesce(length(from_currency_code) = 3, false) AND coalesce(length(to_currency_code) = 3, false)
+  AND coalesce(average_rate > 0, false) AND coalesce(end_of_day_rate > 0, false)
+"""
+
+DIM_DATE_SQL = f"""
+WITH h AS ({CLEAN_ORDER_HEADER_SQL}),
+bounds AS (
+  SELECT least(min(CAST(order_date AS DATE)), min(CAST(due_date AS DATE)), min(CAST(ship_date AS DATE))) AS lo,
+         greatest(max(CAST(order_date AS DATE)), max(CAST(due_date AS DATE)), max(CAST(ship_date AS DATE))) AS hi
+  FROM h
+),
+days AS (
+  SELECT CAST(d AS DATE) AS d
+  FROM bounds, range(CAST(lo - INTERVAL 365 DAY AS TIMESTAMP), CAST(hi + INTERVAL 366 DAY AS TIMESTAMP), INTERVAL 1 DAY) r(d)
+)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date,
+       CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name,
+       CAST(day(d) AS INTEGER) AS day, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week,
+       CAST(weekofyear(d) AS INTEGER) AS week_of_year
+FROM days
+"""
+
+DIM_PROMOTION_SQL = f"""
+WITH o AS ({CLEAN_SPECIAL_OFFER_SQL}),
+latest AS (SELECT * FROM o WHERE extracted_at = (SELECT max(extracted_at) FROM o)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY special_offer_id
+                               ORDER BY modified_at DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+  FROM latest
+)
+SELECT sha256('dim_promotion|' || CAST(special_offer_id AS VARCHAR)) AS promotion_key,
+       special_offer_id, description, discount_pct, promotion_type, promotion_category,
+       start_date, end_date, min_qty, max_qty, modified_at
+FROM ranked WHERE rn = 1
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_order_header": CLEAN_ORDER_HEADER_SQL,
+    "clean_order_detail": CLEAN_ORDER_DETAIL_SQL,
+    "clean_product": CLEAN_PRODUCT_SQL,
+    "clean_product_subcategory": CLEAN_PRODUCT_SUBCATEGORY_SQL,
+    "clean_product_category": CLEAN_PRODUCT_CATEGORY_SQL,
+    "clean_sales_customer": CLEAN_SALES_CUSTOMER_SQL,
+    "clean_state_province": CLEAN_STATE_PROVINCE_SQL,
+    "clean_sales_territory": CLEAN_SALES_TERRITORY_SQL,
+    "clean_special_offer": CLEAN_SPECIAL_OFFER_SQL,
+    "clean_currency_rate": CLEAN_CURRENCY_RATE_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "dim_promotion": DIM_PROMOTION_SQL,
+}
