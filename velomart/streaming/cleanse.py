@@ -39,4 +39,4 @@ def stream_cleanse(
 
 def read_cleansed(spark: SparkSession, table: str) -> DataFrame:
     """The appended cleansed rows, without the processing stamp."""
-    return spark.read.parquet(table).drop("processed_at")
+    return spark.read.option("mergeSchema", "true").parquet(table).drop("processed_at")
