@@ -266,6 +266,14 @@ def bi_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
     return counts
 
 
+def fact_rule_metrics(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Passed and failed staged lines per fact rule (why lines leave the fact)."""
+    from velomart.operators.quality import expect_metrics
+    from velomart.plans.fact import FACT_RULES
+
+    return expect_metrics(warehouse(spark, raw_root).staged_fact(), FACT_RULES, "fact_internet_sales")
+
+
 # ---------------------------------------------------------------- audits
 
 
