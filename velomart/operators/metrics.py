@@ -43,6 +43,15 @@ def sales_metrics(lines: DataFrame, by: list[str]) -> DataFrame:
     return with_ratios(grouped.agg(*metric_columns()))
 
 
+def sum_keeping_type(df: DataFrame, column: str) -> Column:
+    """Sum of a decimal column in the column's own precision.
+
+    Spark widens a decimal sum by ten digits; re-aggregated mart amounts keep
+    the mart's type (totals of a mart cannot exceed it).
+    """
+    return F.sum(column).cast(df.schema[column].dataType).alias(column)
+
+
 def reaggregate(mart: DataFrame, by: list[str], extra: list[Column] | None = None) -> DataFrame:
     """Sum a mart to a coarser grain and recompute the ratios from the sums.
 
@@ -50,7 +59,7 @@ def reaggregate(mart: DataFrame, by: list[str], extra: list[Column] | None = Non
     twice; that is the documented meaning of these roll-ups.
     """
     aggs = [
-        F.sum("net_sales_amount").alias("net_sales_amount"),
+        sum_keeping_type(mart, "net_sales_amount"),
         F.sum("gross_sales_amount").alias("gross_sales_amount"),
         F.sum("discount_amount").alias("discount_amount"),
         F.sum("order_quantity").cast("bigint").alias("order_quantity"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velomart.functions.ratio import safe_ratio
-from velomart.operators.metrics import reaggregate, sales_metrics
+from velomart.operators.metrics import reaggregate, sales_metrics, sum_keeping_type
 from velomart.plans.marts import PRODUCT_KEYS, SEGMENT_KEYS, TERRITORY_KEYS
 
 TOTALS = [
@@ -201,7 +201,7 @@ def segment_comparison(segments: DataFrame) -> DataFrame:
     """Summed sales by income, education and occupation, without ratios."""
     by = ["yearly_income", "education", "occupation"]
     return segments.groupBy(*by).agg(
-        F.sum("net_sales_amount").alias("net_sales_amount"),
+        sum_keeping_type(segments, "net_sales_amount"),
         F.sum("gross_sales_amount").alias("gross_sales_amount"),
         F.sum("discount_amount").alias("discount_amount"),
         F.sum("order_quantity").cast("bigint").alias("order_quantity"),
@@ -238,7 +238,7 @@ def average_selling_price(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("product_category_name")
         .agg(
-            F.sum("net_sales_amount").alias("net_sales_amount"),
+            F.sum("net_sales_amount").cast("decimal(28,4)").alias("net_sales_amount"),
             F.sum("order_quantity").cast("bigint").alias("order_quantity"),
         )
         .withColumn("average_selling_price", safe_ratio("net_sales_amount", "order_quantity"))
