@@ -224,6 +224,170 @@ SELECT sha256('dim_promotion|' || CAST(special_offer_id AS VARCHAR)) AS promotio
 FROM ranked WHERE rn = 1
 """
 
+# Snapshot numbering shared by the Type 2 statements below: {src} is a
+# cleansed snapshot source.
+_SNAPS = """
+snaps AS (
+  SELECT ts, seq, lead(ts) OVER (ORDER BY seq) AS next_ts
+  FROM (SELECT extracted_at AS ts, row_number() OVER (ORDER BY extracted_at) AS seq
+        FROM (SELECT DISTINCT extracted_at FROM {src}))
+)"""
+
+
+def _key(namespace: str, id_col: str, time_col: str) -> str:
+    return f"sha256('{namespace}|' || CAST({id_col} AS VARCHAR) || '|' || strftime({time_col}, '%Y-%m-%d %H:%M:%S'))"
+
+
+def _history(staged: str, key: str, tracked: list[str], out: list[str]) -> str:
+    """Versions from staged rows (one per key and snapshot number ``seq``)."""
+    changed = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in tracked)
+    return f"""
+marked AS (
+  SELECT *, CASE WHEN lag(seq) OVER w IS NULL OR lag(seq) OVER w <> seq - 1 OR {changed} THEN 1 ELSE 0 END AS chg
+  FROM {staged} WINDOW w AS (PARTITION BY {key} ORDER BY seq)
+),
+numbered AS (SELECT *, sum(chg) OVER (PARTITION BY {key} ORDER BY seq ROWS UNBOUNDED PRECEDING) AS ver FROM marked),
+spans AS (SELECT {key}, ver, min(seq) AS first_seq, max(seq) AS last_seq FROM numbered GROUP BY {key}, ver)
+SELECT {", ".join("n." + c for c in out)}, f.ts AS valid_from, l.next_ts AS valid_to
+FROM spans p
+JOIN numbered n ON n.{key} = p.{key} AND n.seq = p.last_seq
+JOIN snaps f ON f.seq = p.first_seq
+JOIN snaps l ON l.seq = p.last_seq
+"""
+
+
+_TERRITORY_ATTRS = [
+    "territory_name", "country_region_code", "territory_group",
+    "sales_ytd", "sales_last_year", "cost_ytd", "cost_last_year",
+]
+
+DIM_SALES_TERRITORY_SQL = f"""
+WITH t AS ({CLEAN_SALES_TERRITORY_SQL}),
+h AS ({CLEAN_ORDER_HEADER_SQL}),
+{_SNAPS.format(src="t")},
+one AS (
+  SELECT * FROM (
+    SELECT t.*, s.seq, row_number() OVER (PARTITION BY t.territory_id, t.extracted_at
+                                          ORDER BY t.modified_at DESC, t.source_file DESC) AS rn
+    FROM t JOIN snaps s ON t.extracted_at = s.ts
+  ) WHERE rn = 1
+),
+missing AS (
+  SELECT DISTINCT h.territory_id, s.seq FROM h JOIN snaps s ON h.extracted_at <= s.ts
+  WHERE h.territory_id IS NOT NULL
+  EXCEPT SELECT territory_id, seq FROM one
+),
+staged AS (
+  SELECT {_key('dim_sales_territory', 'territory_id', 'modified_at')} AS sales_territory_key, territory_id,
+         {", ".join(_TERRITORY_ATTRS)}, modified_at, false AS is_late_arriving, seq
+  FROM one
+  UNION ALL
+  SELECT sha256('dim_sales_territory|' || CAST(territory_id AS VARCHAR) || '|inferred'), territory_id,
+         NULL, NULL, NULL, NULL, NULL, NULL, NULL, TIMESTAMP '1900-01-01', true, seq
+  FROM missing
+),
+{_history("staged", "territory_id", _TERRITORY_ATTRS + ["modified_at"],
+          ["sales_territory_key", "territory_id", *_TERRITORY_ATTRS, "modified_at", "is_late_arriving"])}
+"""
+
+_CURRENCY_ATTRS = ["currency_rate_date", "from_currency_code", "to_currency_code", "average_rate", "end_of_day_rate"]
+
+DIM_CURRENCY_SQL = f"""
+WITH r AS ({CLEAN_CURRENCY_RATE_SQL}),
+h AS ({CLEAN_ORDER_HEADER_SQL}),
+deliveries AS (SELECT DISTINCT extracted_at AS ts FROM r),
+state AS (
+  SELECT * FROM (
+    SELECT d.ts, r.*, row_number() OVER (PARTITION BY d.ts, r.currency_rate_id
+                                         ORDER BY r.modified_at DESC, r.extracted_at DESC) AS rn
+    FROM deliveries d JOIN r ON r.extracted_at <= d.ts
+  ) WHERE rn = 1
+),
+marked AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL
+                 {"".join(f" OR {c} IS DISTINCT FROM lag({c}) OVER w" for c in _CURRENCY_ATTRS + ["modified_at"])}
+            THEN 1 ELSE 0 END AS opens
+  FROM state WINDOW w AS (PARTITION BY currency_rate_id ORDER BY ts)
+),
+real AS (
+  SELECT {_key('dim_currency', 'currency_rate_id', 'modified_at')} AS currency_key, currency_rate_id,
+         {", ".join(_CURRENCY_ATTRS)}, modified_at, false AS is_late_arriving, ts AS valid_from,
+         lead(ts) OVER (PARTITION BY currency_rate_id ORDER BY ts) AS valid_to
+  FROM marked WHERE opens = 1
+),
+wanted AS (
+  SELECT currency_rate_id FROM h WHERE currency_rate_id IS NOT NULL
+  UNION SELECT CAST(-1 AS BIGINT)
+),
+fake AS (
+  SELECT sha256('dim_currency|' || CAST(currency_rate_id AS VARCHAR) || '|inferred') AS currency_key, currency_rate_id,
+         CAST(NULL AS TIMESTAMP), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS DECIMAL(18,6)),
+         CAST(NULL AS DECIMAL(18,6)), TIMESTAMP '1900-01-01', true, (SELECT min(extracted_at) FROM r),
+         CAST(NULL AS TIMESTAMP)
+  FROM wanted WHERE currency_rate_id NOT IN (SELECT currency_rate_id FROM r)
+)
+SELECT * FROM real UNION ALL SELECT * FROM fake
+"""
+
+_PRODUCT_OWN = [
+    "product_number", "product_name", "make_flag", "finished_goods_flag", "color", "safety_stock_level",
+    "reorder_point", "standard_cost", "list_price", "size", "size_unit_measure_code", "weight_unit_measure_code",
+    "weight", "days_to_manufacture", "product_line", "class", "style", "product_subcategory_id",
+    "product_model_id", "sell_start_date", "sell_end_date",
+]
+_PRODUCT_ATTRS = [*_PRODUCT_OWN, "product_subcategory_name", "product_category_id", "product_category_name"]
+
+
+def _as_of(table: str, key: str, cols: list[str]) -> str:
+    """Newest row per key among rows delivered by each snapshot."""
+    return f"""
+  SELECT {key}, seq, {", ".join(cols)} FROM (
+    SELECT x.*, s.seq, row_number() OVER (PARTITION BY x.{key}, s.seq
+                                          ORDER BY x.modified_at DESC, x.extracted_at DESC) AS rn
+    FROM {table} x JOIN snaps s ON x.extracted_at <= s.ts
+  ) WHERE rn = 1"""
+
+
+DIM_PRODUCT_SQL = f"""
+WITH p AS ({CLEAN_PRODUCT_SQL}),
+sc AS ({CLEAN_PRODUCT_SUBCATEGORY_SQL}),
+c AS ({CLEAN_PRODUCT_CATEGORY_SQL}),
+l AS ({CLEAN_ORDER_DETAIL_SQL}),
+{_SNAPS.format(src="p")},
+one AS (
+  SELECT * FROM (
+    SELECT p.*, s.seq, row_number() OVER (PARTITION BY p.product_id, p.extracted_at
+                                          ORDER BY p.modified_at DESC, p.source_file DESC) AS rn
+    FROM p JOIN snaps s ON p.extracted_at = s.ts
+  ) WHERE rn = 1
+),
+sub AS ({_as_of("sc", "product_subcategory_id", ["product_category_id", "product_subcategory_name", "modified_at AS sub_modified"])}),
+cat AS ({_as_of("c", "product_category_id", ["product_category_name", "modified_at AS cat_modified"])}),
+real AS (
+  SELECT one.product_id, one.seq, {", ".join("one." + c for c in _PRODUCT_OWN)},
+         sub.product_subcategory_name, sub.product_category_id, cat.product_category_name,
+         greatest(one.modified_at, sub.sub_modified, cat.cat_modified) AS modified_at
+  FROM one
+  LEFT JOIN sub ON sub.product_subcategory_id = one.product_subcategory_id AND sub.seq = one.seq
+  LEFT JOIN cat ON cat.product_category_id = sub.product_category_id AND cat.seq = one.seq
+),
+missing AS (
+  SELECT DISTINCT l.product_id, s.seq FROM l JOIN snaps s ON l.extracted_at <= s.ts
+  EXCEPT SELECT product_id, seq FROM real
+),
+staged AS (
+  SELECT {_key('dim_product', 'product_id', 'modified_at')} AS product_key, product_id,
+         {", ".join(_PRODUCT_ATTRS)}, modified_at, false AS is_late_arriving, seq
+  FROM real
+  UNION ALL BY NAME
+  SELECT sha256('dim_product|' || CAST(product_id AS VARCHAR) || '|inferred') AS product_key, product_id,
+         TIMESTAMP '1900-01-01' AS modified_at, true AS is_late_arriving, seq
+  FROM missing
+),
+{_history("staged", "product_id", _PRODUCT_ATTRS + ["modified_at"],
+          ["product_key", "product_id", *_PRODUCT_ATTRS, "modified_at", "is_late_arriving"])}
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_order_header": CLEAN_ORDER_HEADER_SQL,
     "clean_order_detail": CLEAN_ORDER_DETAIL_SQL,
@@ -237,4 +401,7 @@ ORACLE_SQL: dict[str, str] = {
     "clean_currency_rate": CLEAN_CURRENCY_RATE_SQL,
     "dim_date": DIM_DATE_SQL,
     "dim_promotion": DIM_PROMOTION_SQL,
+    "dim_sales_territory": DIM_SALES_TERRITORY_SQL,
+    "dim_currency": DIM_CURRENCY_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
 }
