@@ -388,6 +388,164 @@ staged AS (
           ["product_key", "product_id", *_PRODUCT_ATTRS, "modified_at", "is_late_arriving"])}
 """
 
+_SURVEY = [
+    ("TotalPurchaseYTD", "total_purchase_ytd", "DECIMAL(18,4)"),
+    ("DateFirstPurchase", "date_first_purchase", "DATE"),
+    ("BirthDate", "birth_date", "DATE"),
+    ("MaritalStatus", "marital_status", None),
+    ("YearlyIncome", "yearly_income", None),
+    ("Gender", "gender", None),
+    ("TotalChildren", "total_children", "INTEGER"),
+    ("NumberChildrenAtHome", "number_children_at_home", "INTEGER"),
+    ("Education", "education", None),
+    ("Occupation", "occupation", None),
+    ("HomeOwnerFlag", "home_owner_flag", "FLAG"),
+    ("NumberCarsOwned", "number_cars_owned", "INTEGER"),
+    ("CommuteDistance", "commute_distance", None),
+]
+
+
+def _survey_value(element: str, kind: str | None) -> str:
+    raw = (
+        f"nullif(trim(regexp_extract(Demographics, '<(?:[A-Za-z_][\\w.-]*:)?{element}>([^<]*)</', 1)), '')"
+    )
+    ok = (
+        "(regexp_matches(Demographics, '^\\s*(<\\?xml[^>]*\\?>\\s*)?<([A-Za-z_][\\w.-]*:)?IndividualSurvey[\\s/>]')"
+        " AND regexp_matches(Demographics, '</([A-Za-z_][\\w.-]*:)?IndividualSurvey\\s*>\\s*$'))"
+    )
+    value = f"CASE WHEN {ok} THEN {raw} END"
+    if kind == "DATE":
+        return f"CAST(try_strptime({value}, '%Y-%m-%dZ') AS DATE)"
+    if kind == "FLAG":
+        return f"CASE WHEN {value} IS NULL THEN NULL ELSE {value} = '1' END"
+    if kind:
+        return f"TRY_CAST({value} AS {kind})"
+    return value
+
+
+CLEAN_PERSON_SQL = f"""
+SELECT * FROM (
+  SELECT BusinessEntityID AS business_entity_id, PersonType AS person_type, NameStyle AS name_style,
+         Title AS title, FirstName AS first_name, MiddleName AS middle_name, LastName AS last_name,
+         Suffix AS suffix, TRY_CAST(EmailPromotion AS INTEGER) AS email_promotion,
+         Demographics AS demographics_raw,
+         {", ".join(f"{_survey_value(e, k)} AS {c}" for e, c, k in _SURVEY)},
+         rowguid AS row_guid, {_ts('ModifiedDate')} AS modified_at, extract_file AS source_file, extracted_at
+  FROM person
+) t
+WHERE business_entity_id IS NOT NULL AND modified_at IS NOT NULL
+"""
+
+
+def _le_double(hex_col: str, offset: int) -> str:
+    """The little-endian double at byte ``offset`` (0-based) of a hex string."""
+    digits = " || ".join(f"substr({hex_col}, {2 * (offset + 7 - i) + 1}, 2)" for i in range(8))
+    bits = f"CAST(('0x' || {digits}) AS UBIGINT)"
+    exponent = f"CAST((({bits}) >> 52) & 2047 AS INTEGER)"
+    mantissa = f"(({bits}) & 4503599627370495)"
+    sign = f"CASE WHEN (({bits}) >> 63) = 1 THEN -1.0 ELSE 1.0 END"
+    return (
+        f"CASE WHEN {exponent} = 2047 THEN NULL "
+        f"WHEN {exponent} = 0 THEN {sign} * CAST({mantissa} AS DOUBLE) * pow(2.0, -1074) "
+        f"ELSE {sign} * CAST({mantissa} + 4503599627370496 AS DOUBLE) * pow(2.0, {exponent} - 1075) END"
+    )
+
+
+CLEAN_ADDRESS_SQL = f"""
+WITH a AS (
+  SELECT *, CASE WHEN b IS NOT NULL AND octet_length(b) >= 22 AND substr(h, 1, 8) = 'E6100000' THEN h END AS ph
+  FROM (SELECT *, hex(b) AS h FROM (SELECT *, try(from_base64(SpatialLocation)) AS b FROM address))
+),
+d AS (SELECT *, {_le_double('ph', 6)} AS lat0, {_le_double('ph', 14)} AS lon0 FROM a)
+SELECT * FROM (
+  SELECT AddressID AS address_id, AddressLine1 AS address_line_1, AddressLine2 AS address_line_2, City AS city,
+         StateProvinceID AS state_province_id, PostalCode AS postal_code, SpatialLocation AS spatial_location_raw,
+         CASE WHEN lat0 IS NOT NULL AND lon0 IS NOT NULL THEN lat0 END AS latitude,
+         CASE WHEN lat0 IS NOT NULL AND lon0 IS NOT NULL THEN lon0 END AS longitude,
+         rowguid AS row_guid, {_ts('ModifiedDate')} AS modified_at, extract_file AS source_file, extracted_at
+  FROM d
+) t
+WHERE address_id IS NOT NULL AND modified_at IS NOT NULL
+  AND (spatial_location_raw IS NULL OR (latitude IS NOT NULL AND longitude IS NOT NULL))
+  AND (latitude IS NULL OR latitude BETWEEN -90 AND 90)
+  AND (longitude IS NULL OR longitude BETWEEN -180 AND 180)
+"""
+
+_PERSON_ATTRS = [
+    "person_type", "title", "first_name", "middle_name", "last_name", "suffix", "email_promotion", "birth_date",
+    "marital_status", "yearly_income", "gender", "total_children", "number_children_at_home", "education",
+    "occupation", "home_owner_flag", "number_cars_owned", "commute_distance",
+]
+_CUSTOMER_ATTRS = [
+    "person_id", "store_id", "territory_id", "account_number", *_PERSON_ATTRS, "address_id", "address_line_1",
+    "address_line_2", "city", "postal_code", "state_province_id", "state_province_code", "state_province_name",
+    "country_region_code",
+]
+
+DIM_CUSTOMER_SQL = f"""
+WITH cu AS ({CLEAN_SALES_CUSTOMER_SQL}),
+pe AS ({CLEAN_PERSON_SQL}),
+h AS ({CLEAN_ORDER_HEADER_SQL}),
+ad AS ({CLEAN_ADDRESS_SQL}),
+st AS ({CLEAN_STATE_PROVINCE_SQL}),
+{_SNAPS.format(src="cu")},
+one AS (
+  SELECT * FROM (
+    SELECT cu.*, s.seq, row_number() OVER (PARTITION BY cu.customer_id, cu.extracted_at
+                                           ORDER BY cu.modified_at DESC, cu.source_file DESC) AS rn
+    FROM cu JOIN snaps s ON cu.extracted_at = s.ts
+  ) WHERE rn = 1
+),
+pone AS (
+  SELECT * FROM (
+    SELECT pe.*, row_number() OVER (PARTITION BY business_entity_id, extracted_at
+                                    ORDER BY modified_at DESC, source_file DESC) AS rn
+    FROM pe
+  ) WHERE rn = 1
+),
+hv AS (SELECT h.*, s.seq FROM h JOIN snaps s ON h.extracted_at <= s.ts),
+top_order AS (
+  SELECT customer_id, seq, ship_to_address_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, seq
+                                 ORDER BY sales_order_id DESC, modified_at DESC, extracted_at DESC) AS rn
+    FROM hv WHERE customer_id IS NOT NULL
+  ) WHERE rn = 1
+),
+hdr_time AS (SELECT customer_id, seq, max(modified_at) AS hdr_modified FROM hv GROUP BY customer_id, seq),
+addr AS ({_as_of("ad", "address_id", ["address_line_1", "address_line_2", "city", "postal_code", "state_province_id", "modified_at AS address_modified"])}),
+prov AS ({_as_of("st", "state_province_id", ["state_province_code", "state_province_name", "country_region_code", "modified_at AS state_modified"])}),
+real AS (
+  SELECT one.customer_id, one.seq, one.person_id, one.store_id, one.territory_id, one.account_number,
+         {", ".join("pone." + c for c in _PERSON_ATTRS)},
+         top_order.ship_to_address_id AS address_id, addr.address_line_1, addr.address_line_2, addr.city,
+         addr.postal_code, addr.state_province_id, prov.state_province_code, prov.state_province_name,
+         prov.country_region_code,
+         greatest(one.modified_at, pone.modified_at, hdr_time.hdr_modified, addr.address_modified,
+                  prov.state_modified) AS modified_at
+  FROM one
+  LEFT JOIN pone ON pone.business_entity_id = one.person_id AND pone.extracted_at = one.extracted_at
+  LEFT JOIN top_order ON top_order.customer_id = one.customer_id AND top_order.seq = one.seq
+  LEFT JOIN hdr_time ON hdr_time.customer_id = one.customer_id AND hdr_time.seq = one.seq
+  LEFT JOIN addr ON addr.address_id = top_order.ship_to_address_id AND addr.seq = one.seq
+  LEFT JOIN prov ON prov.state_province_id = addr.state_province_id AND prov.seq = one.seq
+),
+missing AS (
+  SELECT DISTINCT customer_id, seq FROM hv WHERE customer_id IS NOT NULL
+  EXCEPT SELECT customer_id, seq FROM real
+),
+staged AS (
+  SELECT {_key('dim_customer', 'customer_id', 'modified_at')} AS customer_key, customer_id,
+         {", ".join(_CUSTOMER_ATTRS)}, modified_at, false AS is_late_arriving, seq
+  FROM real
+  UNION ALL BY NAME
+  SELECT sha256('dim_customer|' || CAST(customer_id AS VARCHAR) || '|inferred') AS customer_key, customer_id,
+         TIMESTAMP '1900-01-01' AS modified_at, true AS is_late_arriving, seq
+  FROM missing
+),
+{_history("staged", "customer_id", _CUSTOMER_ATTRS + ["modified_at"],
+          ["customer_key", "customer_id", *_CUSTOMER_ATTRS, "modified_at", "is_late_arriving"])}
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_order_header": CLEAN_ORDER_HEADER_SQL,
     "clean_order_detail": CLEAN_ORDER_DETAIL_SQL,
@@ -404,4 +562,7 @@ ORACLE_SQL: dict[str, str] = {
     "dim_sales_territory": DIM_SALES_TERRITORY_SQL,
     "dim_currency": DIM_CURRENCY_SQL,
     "dim_product": DIM_PRODUCT_SQL,
+    "clean_person": CLEAN_PERSON_SQL,
+    "clean_address": CLEAN_ADDRESS_SQL,
+    "dim_customer": DIM_CUSTOMER_SQL,
 }
