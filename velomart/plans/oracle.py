@@ -546,6 +546,59 @@ staged AS (
           ["customer_key", "customer_id", *_CUSTOMER_ATTRS, "modified_at", "is_late_arriving"])}
 """
 
+def _pit(dim: str, key: str, sk: str, fact_key: str) -> str:
+    """Surrogate key of the version valid at the order date (first version extends back)."""
+    return f"""(
+      SELECT d.{sk} FROM {dim} d
+      WHERE d.{key} = {fact_key}
+        AND (d.valid_from <= o.order_date
+             OR d.valid_from = (SELECT min(valid_from) FROM {dim} x WHERE x.{key} = d.{key}))
+        AND (d.valid_to IS NULL OR o.order_date < d.valid_to)
+    )"""
+
+
+FACT_INTERNET_SALES_SQL = f"""
+WITH lines AS ({CLEAN_ORDER_DETAIL_SQL}),
+headers AS ({CLEAN_ORDER_HEADER_SQL}),
+dp AS ({DIM_PRODUCT_SQL}),
+dc AS ({DIM_CUSTOMER_SQL}),
+dt AS ({DIM_SALES_TERRITORY_SQL}),
+dcur AS ({DIM_CURRENCY_SQL}),
+dpr AS ({DIM_PROMOTION_SQL}),
+l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sales_order_id, sales_order_detail_id
+                                              ORDER BY modified_at DESC, extracted_at DESC) AS rn FROM lines)
+  WHERE rn = 1
+),
+o AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sales_order_id
+                                              ORDER BY modified_at DESC, extracted_at DESC) AS rn FROM headers)
+  WHERE rn = 1 AND online_order_flag
+),
+staged AS (
+  SELECT l.sales_order_id, l.sales_order_detail_id, o.sales_order_number,
+         {_pit("dp", "product_id", "product_key", "l.product_id")} AS product_key,
+         {_pit("dc", "customer_id", "customer_key", "o.customer_id")} AS customer_key,
+         (SELECT promotion_key FROM dpr WHERE dpr.special_offer_id = l.special_offer_id) AS promotion_key,
+         {_pit("dcur", "currency_rate_id", "currency_key", "coalesce(o.currency_rate_id, -1)")} AS currency_key,
+         {_pit("dt", "territory_id", "sales_territory_key", "o.territory_id")} AS sales_territory_key,
+         CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS order_date_key,
+         CAST(strftime(o.due_date, '%Y%m%d') AS INTEGER) AS due_date_key,
+         CAST(strftime(o.ship_date, '%Y%m%d') AS INTEGER) AS ship_date_key,
+         l.order_quantity, l.unit_price, l.line_total AS sales_amount,
+         CAST(l.unit_price * l.order_quantity AS DECIMAL(29,4)) AS sales_amount_before_discount,
+         CAST(CAST(l.unit_price * l.order_quantity AS DECIMAL(29,4)) * l.unit_price_discount AS DECIMAL(38,6))
+           AS discount_amount,
+         greatest(l.modified_at, o.modified_at) AS modified_at
+  FROM l JOIN o ON o.sales_order_id = l.sales_order_id
+)
+SELECT * FROM staged
+WHERE product_key IS NOT NULL AND customer_key IS NOT NULL AND promotion_key IS NOT NULL
+  AND currency_key IS NOT NULL AND sales_territory_key IS NOT NULL AND order_date_key IS NOT NULL
+  AND due_date_key IS NOT NULL AND modified_at IS NOT NULL AND order_quantity > 0
+  AND unit_price >= 0 AND sales_amount >= 0 AND sales_amount_before_discount >= 0 AND discount_amount >= 0
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_order_header": CLEAN_ORDER_HEADER_SQL,
     "clean_order_detail": CLEAN_ORDER_DETAIL_SQL,
@@ -565,4 +618,5 @@ ORACLE_SQL: dict[str, str] = {
     "clean_person": CLEAN_PERSON_SQL,
     "clean_address": CLEAN_ADDRESS_SQL,
     "dim_customer": DIM_CUSTOMER_SQL,
+    "fact_internet_sales": FACT_INTERNET_SALES_SQL,
 }
