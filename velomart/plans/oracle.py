@@ -599,6 +599,85 @@ WHERE product_key IS NOT NULL AND customer_key IS NOT NULL AND promotion_key IS
   AND unit_price >= 0 AND sales_amount >= 0 AND sales_amount_before_discount >= 0 AND discount_amount >= 0
 """
 
+def _unknown(expr: str, name: str, default: str = "Unknown") -> str:
+    return f"coalesce(CAST({expr} AS VARCHAR), '{default}') AS {name}"
+
+
+MART_ORDER_LINE_SQL = f"""
+WITH f AS ({FACT_INTERNET_SALES_SQL}),
+dp AS ({DIM_PRODUCT_SQL}),
+dc AS ({DIM_CUSTOMER_SQL}),
+dt AS ({DIM_SALES_TERRITORY_SQL}),
+dcur AS ({DIM_CURRENCY_SQL}),
+dpr AS ({DIM_PROMOTION_SQL}),
+cal AS ({DIM_DATE_SQL})
+SELECT f.sales_order_id, f.sales_order_detail_id, f.sales_order_number, f.product_key, p.product_id,
+       {_unknown("p.product_name", "product_name")},
+       {_unknown("p.product_category_name", "product_category_name")},
+       {_unknown("p.product_subcategory_name", "product_subcategory_name")},
+       {_unknown("p.product_line", "product_line")},
+       {_unknown("p.class", "product_class")},
+       {_unknown("p.style", "product_style")},
+       {_unknown("p.color", "product_color")},
+       f.customer_key, c.customer_id,
+       coalesce(nullif(trim(concat_ws(' ', c.first_name, c.middle_name, c.last_name)), ''), 'Unknown') AS customer_name,
+       {_unknown("c.yearly_income", "yearly_income")}, {_unknown("c.education", "education")},
+       {_unknown("c.occupation", "occupation")}, {_unknown("c.gender", "gender")},
+       {_unknown("c.marital_status", "marital_status")},
+       CASE WHEN c.home_owner_flag IS NULL THEN 'Unknown' WHEN c.home_owner_flag THEN 'true' ELSE 'false' END
+         AS home_owner_flag,
+       {_unknown("c.commute_distance", "commute_distance")}, {_unknown("c.city", "customer_city")},
+       {_unknown("c.state_province_name", "customer_state_province")},
+       f.promotion_key, pr.special_offer_id,
+       {_unknown("pr.description", "promotion_description")}, {_unknown("pr.promotion_type", "promotion_type")},
+       {_unknown("pr.promotion_category", "promotion_category")},
+       f.currency_key, cu.currency_rate_id,
+       {_unknown("cu.from_currency_code", "from_currency_code", "Base")},
+       {_unknown("cu.to_currency_code", "to_currency_code", "Base")},
+       f.sales_territory_key, t.territory_id,
+       {_unknown("t.territory_name", "territory_name")}, {_unknown("t.territory_group", "territory_group")},
+       {_unknown("t.country_region_code", "territory_country_region_code")},
+       f.order_date_key, od.date AS order_date, od.year AS order_year, od.quarter AS order_quarter,
+       od.month AS order_month, od.month_name AS order_month_name,
+       f.due_date_key, dd.date AS due_date, f.ship_date_key, sd.date AS ship_date,
+       f.order_quantity, f.unit_price, f.sales_amount_before_discount AS gross_sales_amount,
+       f.sales_amount AS net_sales_amount, f.discount_amount,
+       CAST(f.discount_amount AS DOUBLE) / nullif(CAST(f.sales_amount_before_discount AS DOUBLE), 0) AS discount_rate
+FROM f
+LEFT JOIN dp p ON p.product_key = f.product_key
+LEFT JOIN dc c ON c.customer_key = f.customer_key
+LEFT JOIN dpr pr ON pr.promotion_key = f.promotion_key
+LEFT JOIN dcur cu ON cu.currency_key = f.currency_key
+LEFT JOIN dt t ON t.sales_territory_key = f.sales_territory_key
+LEFT JOIN cal od ON od.date_key = f.order_date_key
+LEFT JOIN cal dd ON dd.date_key = f.due_date_key
+LEFT JOIN cal sd ON sd.date_key = f.ship_date_key
+"""
+
+_NINE = """count(*) AS order_line_count, count(DISTINCT sales_order_id) AS order_count,
+       count(DISTINCT customer_id) AS customer_count, CAST(sum(order_quantity) AS BIGINT) AS order_quantity,
+       sum(gross_sales_amount) AS gross_sales_amount, sum(net_sales_amount) AS net_sales_amount,
+       sum(discount_amount) AS discount_amount,
+       CAST(sum(net_sales_amount) AS DOUBLE) / nullif(CAST(count(DISTINCT sales_order_id) AS DOUBLE), 0)
+         AS average_order_value,
+       CAST(sum(discount_amount) AS DOUBLE) / nullif(CAST(sum(gross_sales_amount) AS DOUBLE), 0) AS discount_rate"""
+
+
+def _mart(keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return f"WITH m AS ({MART_ORDER_LINE_SQL}) SELECT {k}, {_NINE} FROM m GROUP BY {k}"
+
+
+MART_MONTHLY_SQL = _mart(["order_year", "order_month", "order_month_name"])
+MART_PRODUCT_SQL = _mart([
+    "product_category_name", "product_subcategory_name", "product_id", "product_name", "product_line",
+    "product_class", "product_style", "product_color",
+])
+MART_TERRITORY_SQL = _mart(["territory_country_region_code", "territory_group", "territory_id", "territory_name"])
+MART_CUSTOMER_SEGMENTS_SQL = _mart([
+    "yearly_income", "education", "occupation", "gender", "marital_status", "home_owner_flag", "commute_distance",
+])
+
 ORACLE_SQL: dict[str, str] = {
     "clean_order_header": CLEAN_ORDER_HEADER_SQL,
     "clean_order_detail": CLEAN_ORDER_DETAIL_SQL,
@@ -619,4 +698,9 @@ ORACLE_SQL: dict[str, str] = {
     "clean_address": CLEAN_ADDRESS_SQL,
     "dim_customer": DIM_CUSTOMER_SQL,
     "fact_internet_sales": FACT_INTERNET_SALES_SQL,
+    "mart_order_line": MART_ORDER_LINE_SQL,
+    "mart_monthly": MART_MONTHLY_SQL,
+    "mart_product": MART_PRODUCT_SQL,
+    "mart_territory": MART_TERRITORY_SQL,
+    "mart_customer_segments": MART_CUSTOMER_SEGMENTS_SQL,
 }
