@@ -678,6 +678,114 @@ MART_CUSTOMER_SEGMENTS_SQL = _mart([
     "yearly_income", "education", "occupation", "gender", "marital_status", "home_owner_flag", "commute_distance",
 ])
 
+_ROLLUP = """CAST(sum(net_sales_amount) AS DECIMAL(28,4)) AS net_sales_amount, sum(gross_sales_amount) AS gross_sales_amount,
+       sum(discount_amount) AS discount_amount, CAST(sum(order_quantity) AS BIGINT) AS order_quantity,
+       CAST(sum(order_count) AS BIGINT) AS order_count,
+       CAST(sum(net_sales_amount) AS DOUBLE) / nullif(CAST(sum(order_count) AS DOUBLE), 0) AS average_order_value,
+       CAST(sum(discount_amount) AS DOUBLE) / nullif(CAST(sum(gross_sales_amount) AS DOUBLE), 0) AS discount_rate"""
+
+_PRODUCT_KEYS = [
+    "product_category_name", "product_subcategory_name", "product_id", "product_name", "product_line",
+    "product_class", "product_style", "product_color",
+]
+_SEGMENT_KEYS = ["yearly_income", "education", "occupation", "gender", "marital_status", "home_owner_flag",
+                 "commute_distance"]
+_TERRITORY_KEYS = ["territory_country_region_code", "territory_group", "territory_id", "territory_name"]
+
+
+def _asc(keys: list[str]) -> str:
+    return ", ".join(f"{k} ASC NULLS FIRST" for k in keys)
+
+
+_TOTALS = ("net_sales_amount, gross_sales_amount, discount_amount, order_quantity, order_count, "
+           "customer_count, average_order_value, discount_rate")
+_DISCOUNT_VIEW = "gross_sales_amount, discount_amount, net_sales_amount, discount_rate"
+_TREND = ("order_year, order_month, order_month_name, make_date(order_year, order_month, 1) AS order_month_start_date, "
+          + _TOTALS)
+
+KPI_SUMMARY_SQL = f"""
+WITH m AS ({MART_MONTHLY_SQL}), l AS ({MART_ORDER_LINE_SQL})
+SELECT CAST(sum(net_sales_amount) AS DECIMAL(28,4)) AS net_sales_amount, sum(gross_sales_amount) AS gross_sales_amount,
+       sum(discount_amount) AS discount_amount, CAST(sum(order_quantity) AS BIGINT) AS order_quantity,
+       CAST(coalesce(sum(order_count), 0) AS BIGINT) AS order_count,
+       (SELECT count(DISTINCT customer_id) FROM l) AS customer_count,
+       CAST(sum(net_sales_amount) AS DOUBLE) / nullif(CAST(sum(order_count) AS DOUBLE), 0) AS average_order_value,
+       CAST(sum(discount_amount) AS DOUBLE) / nullif(CAST(sum(gross_sales_amount) AS DOUBLE), 0) AS discount_rate
+FROM m
+"""
+MONTHLY_TREND_SQL = f"WITH m AS ({MART_MONTHLY_SQL}) SELECT {_TREND} FROM m ORDER BY order_year, order_month"
+YEARLY_SUMMARY_SQL = f"WITH m AS ({MART_MONTHLY_SQL}) SELECT order_year, {_ROLLUP} FROM m GROUP BY order_year ORDER BY order_year"
+MONTHLY_DISCOUNT_IMPACT_SQL = f"""WITH m AS ({MART_MONTHLY_SQL})
+SELECT order_year, order_month, order_month_name, make_date(order_year, order_month, 1) AS order_month_start_date,
+       {_DISCOUNT_VIEW} FROM m ORDER BY order_year, order_month"""
+CATEGORY_PERFORMANCE_SQL = f"""WITH m AS ({MART_PRODUCT_SQL})
+SELECT product_category_name, {_ROLLUP}, count(DISTINCT product_id) AS product_count FROM m
+GROUP BY product_category_name ORDER BY net_sales_amount DESC NULLS LAST, product_category_name"""
+SUBCATEGORY_PERFORMANCE_SQL = f"""WITH m AS ({MART_PRODUCT_SQL})
+SELECT product_category_name, product_subcategory_name, {_ROLLUP}, count(DISTINCT product_id) AS product_count FROM m
+GROUP BY product_category_name, product_subcategory_name
+ORDER BY net_sales_amount DESC NULLS LAST, product_category_name, product_subcategory_name"""
+TOP_PRODUCTS_SQL = f"""WITH m AS ({MART_PRODUCT_SQL})
+SELECT {", ".join(_PRODUCT_KEYS)}, {_TOTALS} FROM m
+ORDER BY net_sales_amount DESC NULLS LAST, {_asc(_PRODUCT_KEYS)} LIMIT 25"""
+HIGH_DISCOUNT_PRODUCTS_SQL = f"""WITH m AS ({MART_PRODUCT_SQL})
+SELECT product_category_name, product_subcategory_name, product_id, product_name, net_sales_amount,
+       gross_sales_amount, discount_amount, order_count, discount_rate
+FROM m WHERE order_count >= 10
+ORDER BY discount_rate DESC NULLS LAST, net_sales_amount DESC NULLS LAST, {_asc(_PRODUCT_KEYS)} LIMIT 25"""
+TERRITORY_GROUP_PERFORMANCE_SQL = f"""WITH m AS ({MART_TERRITORY_SQL})
+SELECT territory_group, {_ROLLUP}, CAST(sum(customer_count) AS BIGINT) AS territory_customer_count_sum FROM m
+GROUP BY territory_group ORDER BY net_sales_amount DESC NULLS LAST, territory_group"""
+TERRITORY_RANKING_SQL = f"""WITH m AS ({MART_TERRITORY_SQL})
+SELECT {", ".join(_TERRITORY_KEYS)}, {_TOTALS} FROM m ORDER BY net_sales_amount DESC NULLS LAST, {_asc(_TERRITORY_KEYS)}"""
+TERRITORY_DISCOUNTS_SQL = f"""WITH m AS ({MART_TERRITORY_SQL})
+SELECT territory_country_region_code, territory_group, territory_name, {_DISCOUNT_VIEW} FROM m
+ORDER BY discount_rate DESC NULLS LAST, net_sales_amount DESC NULLS LAST"""
+INCOME_SEGMENTS_SQL = f"""WITH m AS ({MART_CUSTOMER_SEGMENTS_SQL})
+SELECT yearly_income, {_ROLLUP}, CAST(sum(customer_count) AS BIGINT) AS segment_customer_count_sum FROM m
+GROUP BY yearly_income ORDER BY net_sales_amount DESC NULLS LAST, yearly_income"""
+EDUCATION_OCCUPATION_SQL = f"""WITH m AS ({MART_CUSTOMER_SEGMENTS_SQL})
+SELECT education, occupation, {_ROLLUP}, CAST(sum(customer_count) AS BIGINT) AS segment_customer_count_sum FROM m
+GROUP BY education, occupation ORDER BY net_sales_amount DESC NULLS LAST, education, occupation"""
+TOP_SEGMENTS_SQL = f"""WITH m AS ({MART_CUSTOMER_SEGMENTS_SQL})
+SELECT {", ".join(_SEGMENT_KEYS)}, {_TOTALS} FROM m
+ORDER BY net_sales_amount DESC NULLS LAST, {_asc(_SEGMENT_KEYS)} LIMIT 50"""
+SEGMENT_COMPARISON_SQL = f"""WITH m AS ({MART_CUSTOMER_SEGMENTS_SQL})
+SELECT yearly_income, education, occupation, CAST(sum(net_sales_amount) AS DECIMAL(28,4)) AS net_sales_amount,
+       sum(gross_sales_amount) AS gross_sales_amount, sum(discount_amount) AS discount_amount,
+       CAST(sum(order_quantity) AS BIGINT) AS order_quantity, CAST(sum(order_count) AS BIGINT) AS order_count,
+       CAST(sum(customer_count) AS BIGINT) AS customer_count
+FROM m GROUP BY yearly_income, education, occupation"""
+PRODUCT_DISCOUNT_RANKING_SQL = f"""WITH m AS ({MART_PRODUCT_SQL})
+SELECT {", ".join(_PRODUCT_KEYS)}, {_DISCOUNT_VIEW} FROM m WHERE gross_sales_amount > 0
+ORDER BY discount_rate DESC NULLS LAST, discount_amount DESC NULLS LAST, {_asc(_PRODUCT_KEYS)} LIMIT 25"""
+TERRITORY_DISCOUNT_RANKING_SQL = f"""WITH m AS ({MART_TERRITORY_SQL})
+SELECT {", ".join(_TERRITORY_KEYS)}, {_DISCOUNT_VIEW} FROM m WHERE gross_sales_amount > 0
+ORDER BY discount_rate DESC NULLS LAST, discount_amount DESC NULLS LAST"""
+AVERAGE_SELLING_PRICE_SQL = f"""WITH l AS ({MART_ORDER_LINE_SQL})
+SELECT product_category_name, CAST(sum(net_sales_amount) AS DECIMAL(28,4)) AS net_sales_amount,
+       CAST(sum(order_quantity) AS BIGINT) AS order_quantity,
+       CAST(sum(net_sales_amount) AS DOUBLE) / nullif(CAST(sum(order_quantity) AS DOUBLE), 0) AS average_selling_price
+FROM l GROUP BY product_category_name"""
+DISCOUNTED_SALES_SQL = f"""WITH l AS ({MART_ORDER_LINE_SQL})
+SELECT 'discounted' AS filter_name, {_NINE} FROM l WHERE discount_amount > 0
+UNION ALL
+SELECT 'high_discount' AS filter_name, {_NINE} FROM l WHERE discount_rate >= 0.15"""
+SALES_GROWTH_SQL = f"""WITH m AS ({MART_MONTHLY_SQL}),
+i AS (SELECT order_year, order_month, order_year * 12 + order_month - 1 AS idx, net_sales_amount FROM m)
+SELECT i.order_year, i.order_month, i.net_sales_amount,
+       pm.net_sales_amount AS prior_month_net_sales_amount,
+       CAST(i.net_sales_amount - pm.net_sales_amount AS DOUBLE) / nullif(CAST(pm.net_sales_amount AS DOUBLE), 0)
+         AS month_over_month_growth,
+       py.net_sales_amount AS prior_year_net_sales_amount,
+       CAST(i.net_sales_amount - py.net_sales_amount AS DOUBLE) / nullif(CAST(py.net_sales_amount AS DOUBLE), 0)
+         AS year_over_year_growth
+FROM i LEFT JOIN i pm ON pm.idx = i.idx - 1 LEFT JOIN i py ON py.idx = i.idx - 12
+ORDER BY i.order_year, i.order_month"""
+HIGH_DISCOUNT_LOW_SALES_SQL = f"""WITH m AS ({MART_PRODUCT_SQL})
+SELECT {", ".join(_PRODUCT_KEYS)}, {_DISCOUNT_VIEW} FROM m WHERE discount_rate >= 0.10 AND net_sales_amount < 10000"""
+FILTERED_REPORT_SQL = f"WITH t AS ({MONTHLY_TREND_SQL}) SELECT * FROM t WHERE order_year IN (2023) ORDER BY order_year, order_month"
+
 ORACLE_SQL: dict[str, str] = {
     "clean_order_header": CLEAN_ORDER_HEADER_SQL,
     "clean_order_detail": CLEAN_ORDER_DETAIL_SQL,
@@ -703,4 +811,26 @@ ORACLE_SQL: dict[str, str] = {
     "mart_product": MART_PRODUCT_SQL,
     "mart_territory": MART_TERRITORY_SQL,
     "mart_customer_segments": MART_CUSTOMER_SEGMENTS_SQL,
+    "kpi_summary": KPI_SUMMARY_SQL,
+    "monthly_trend": MONTHLY_TREND_SQL,
+    "yearly_summary": YEARLY_SUMMARY_SQL,
+    "monthly_discount_impact": MONTHLY_DISCOUNT_IMPACT_SQL,
+    "category_performance": CATEGORY_PERFORMANCE_SQL,
+    "subcategory_performance": SUBCATEGORY_PERFORMANCE_SQL,
+    "top_products": TOP_PRODUCTS_SQL,
+    "high_discount_products": HIGH_DISCOUNT_PRODUCTS_SQL,
+    "territory_group_performance": TERRITORY_GROUP_PERFORMANCE_SQL,
+    "territory_ranking": TERRITORY_RANKING_SQL,
+    "territory_discounts": TERRITORY_DISCOUNTS_SQL,
+    "income_segments": INCOME_SEGMENTS_SQL,
+    "education_occupation": EDUCATION_OCCUPATION_SQL,
+    "top_segments": TOP_SEGMENTS_SQL,
+    "segment_comparison": SEGMENT_COMPARISON_SQL,
+    "product_discount_ranking": PRODUCT_DISCOUNT_RANKING_SQL,
+    "territory_discount_ranking": TERRITORY_DISCOUNT_RANKING_SQL,
+    "average_selling_price": AVERAGE_SELLING_PRICE_SQL,
+    "discounted_sales": DISCOUNTED_SALES_SQL,
+    "sales_growth": SALES_GROWTH_SQL,
+    "high_discount_low_sales": HIGH_DISCOUNT_LOW_SALES_SQL,
+    "filtered_report": FILTERED_REPORT_SQL,
 }
