@@ -150,6 +150,11 @@ def scd1_apply(current: DataFrame | None, snapshot: DataFrame, keys: list[str],
     return current.join(snapshot.select(*keys), keys, "left_anti").unionByName(snapshot)
 
 
+def current_versions(history: DataFrame) -> DataFrame:
+    """The open version of every key (NULL ``valid_to``)."""
+    return history.where(F.col(VALID_TO).isNull())
+
+
 def first_version_start(dim: DataFrame, keys: list[str], column: str = "_first_from") -> DataFrame:
     """Add the earliest ``valid_from`` of each key."""
     return dim.withColumn(column, F.min(VALID_FROM).over(Window.partitionBy(*keys)))
@@ -199,6 +204,7 @@ __all__ = [
     "QualityGateError",
     "VALID_FROM",
     "VALID_TO",
+    "current_versions",
     "first_version_start",
     "infer_members",
     "resolve_late_members",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.operators.metrics import count_duplicate_keys
+from velomart.operators.scd import current_versions
 from velomart.plans.fact import GRAIN, newest_headers, newest_lines
 from velomart.plans.marts import DISPLAY_COLUMNS, MONTH_KEYS, SEGMENT_KEYS
 
@@ -40,7 +41,7 @@ def audit_unique_keys(tables: dict[str, tuple[DataFrame, list[str], str | None,
     """
     parts = []
     for name, (df, keys, surrogate, type2) in tables.items():
-        current = df.where(F.col("valid_to").isNull()) if type2 else df
+        current = current_versions(df) if type2 else df
         bk = count_duplicate_keys(current, keys).select(F.col("duplicate_keys"))
         if surrogate:
             sk = count_duplicate_keys(df, [surrogate]).select(F.col("duplicate_keys").alias("duplicate_surrogate_keys"))
@@ -55,7 +56,7 @@ def audit_current_rows(dims: dict[str, tuple[DataFrame, str, bool]]) -> DataFram
     """Current-row counts and business keys with more than one current row."""
     parts = []
     for name, (df, key, type2) in dims.items():
-        current = df.where(F.col("valid_to").isNull()) if type2 else df
+        current = current_versions(df) if type2 else df
         per_key = current.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             per_key.agg(

@@ -21,6 +21,7 @@ from velomart.operators.scd import resolve_late_members, scd2_backfill
 from velomart.plans import audits, dimensions, fact, marts, reports
 from velomart.plans.cleanse import MODEL_SOURCES, clean, quarantine, rule_metrics, stamp_processing
 from velomart.session import new_run_folder, prepare
+from velomart.sources.files import clustered
 
 MARTS = ["mart_monthly", "mart_product", "mart_territory", "mart_customer_segments"]
 
@@ -193,7 +194,7 @@ class SalesWarehouse:
         return self._layer(
             "fact_internet_sales",
             lambda: fact.fact_internet_sales(self.staged_fact()),
-            layout=lambda df: df.repartitionByRange("order_date_key").sortWithinPartitions("order_date_key"),
+            layout=lambda df: clustered(df, ["order_date_key"]),
         )
 
     def rejected_fact_lines(self) -> DataFrame:

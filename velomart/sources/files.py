@@ -26,6 +26,21 @@ def export_json(tables: dict[str, DataFrame], root: str, files: int = 10) -> dic
     return out
 
 
+def clustered(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rows laid out for data skipping on ``by``: range-partitioned, then sorted.
+
+    Each output file covers a narrow range of ``by``, so Parquet min/max
+    statistics let range filters on those columns skip whole files and row
+    groups.
+    """
+    return df.repartitionByRange(*by).sortWithinPartitions(*by)
+
+
+def write_clustered(df: DataFrame, path: str, by: list[str]) -> None:
+    """Write ``df`` to ``path`` as Parquet, clustered on ``by`` (replacing it)."""
+    clustered(df, by).write.mode("overwrite").parquet(path)
+
+
 def read_json_folder(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Every JSON file under ``path`` (sub-folders included)."""
     reader = spark.read.option("recursiveFileLookup", "true")
