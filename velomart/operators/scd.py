@@ -95,7 +95,7 @@ def scd2_apply(
     ``history`` may be None for the first snapshot.  ``snapshot`` must hold at
     most one row per key and no NULL key (checked when ``validate``).  The
     caller is responsible for refusing snapshots older than the last one
-    applied (see :class:`velomart.plans.dimensions.HistoryStore`).
+    applied (see :class:`velomart.plans.history.VersionedTable`).
     """
     cols = keys + tracked + untracked
     snap = snapshot.select(*cols)
