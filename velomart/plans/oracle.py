@@ -786,6 +786,52 @@ HIGH_DISCOUNT_LOW_SALES_SQL = f"""WITH m AS ({MART_PRODUCT_SQL})
 SELECT {", ".join(_PRODUCT_KEYS)}, {_DISCOUNT_VIEW} FROM m WHERE discount_rate >= 0.10 AND net_sales_amount < 10000"""
 FILTERED_REPORT_SQL = f"WITH t AS ({MONTHLY_TREND_SQL}) SELECT * FROM t WHERE order_year IN (2023) ORDER BY order_year, order_month"
 
+_CUSTOMER_COLUMNS = ["customer_key", "customer_id", *_CUSTOMER_ATTRS, "modified_at", "is_late_arriving"]
+
+RESOLVE_LATE_MEMBERS_SQL = f"""
+WITH d AS ({DIM_CUSTOMER_SQL}),
+n AS (
+  SELECT d.*, {", ".join(f"lead({c}) OVER w AS next_{c}" for c in [c for c in _CUSTOMER_COLUMNS if c != "customer_id"])},
+         lead(valid_from) OVER w AS next_from
+  FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+)
+SELECT {", ".join(
+    "customer_id" if c == "customer_id" else
+    f"CASE WHEN is_late_arriving AND next_from IS NOT NULL AND NOT next_is_late_arriving THEN next_{c} ELSE {c} END AS {c}"
+    for c in _CUSTOMER_COLUMNS)}, valid_from, valid_to
+FROM n
+"""
+
+_DETAIL_RULES = [
+    ("discount_in_range", "unit_price_discount BETWEEN 0 AND 1"),
+    ("line_total_non_negative", "line_total >= 0"),
+    ("modified_at_required", "modified_at IS NOT NULL"),
+    ("product_id_required", "product_id IS NOT NULL"),
+    ("quantity_positive", "order_quantity > 0"),
+    ("sales_order_detail_id_required", "sales_order_detail_id IS NOT NULL"),
+    ("sales_order_id_required", "sales_order_id IS NOT NULL"),
+    ("special_offer_id_required", "special_offer_id IS NOT NULL"),
+    ("unit_price_non_negative", "unit_price >= 0"),
+]
+
+EXPECT_QUARANTINE_SQL = f"""
+WITH typed AS (
+  SELECT SalesOrderID AS sales_order_id, SalesOrderDetailID AS sales_order_detail_id,
+         TRY_CAST(OrderQty AS INTEGER) AS order_quantity, ProductID AS product_id, SpecialOfferID AS special_offer_id,
+         TRY_CAST(UnitPrice AS DECIMAL(18,4)) AS unit_price,
+         TRY_CAST(UnitPriceDiscount AS DECIMAL(18,4)) AS unit_price_discount,
+         TRY_CAST(LineTotal AS DECIMAL(18,4)) AS line_total, {_ts('ModifiedDate')} AS modified_at,
+         extract_file AS source_file, extracted_at
+  FROM order_detail
+),
+flagged AS (
+  SELECT *, list_filter([{", ".join(f"CASE WHEN coalesce({rule}, false) THEN NULL ELSE '{name}' END" for name, rule in _DETAIL_RULES)}],
+                        lambda x: x IS NOT NULL) AS failed_rules
+  FROM typed
+)
+SELECT * FROM flagged WHERE len(failed_rules) > 0
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_order_header": CLEAN_ORDER_HEADER_SQL,
     "clean_order_detail": CLEAN_ORDER_DETAIL_SQL,
@@ -833,4 +879,14 @@ ORACLE_SQL: dict[str, str] = {
     "sales_growth": SALES_GROWTH_SQL,
     "high_discount_low_sales": HIGH_DISCOUNT_LOW_SALES_SQL,
     "filtered_report": FILTERED_REPORT_SQL,
+    "resolve_late_members": RESOLVE_LATE_MEMBERS_SQL,
+    "expect_quarantine": EXPECT_QUARANTINE_SQL,
+    # Jobs that build the same table another way: one snapshot or load at a
+    # time, or from streams of delivered files.
+    "scd2_replay_product": DIM_PRODUCT_SQL,
+    "stream_scd2_product": DIM_PRODUCT_SQL,
+    "stream_scd2_customer": DIM_CUSTOMER_SQL,
+    "stream_scd1_promotion": DIM_PROMOTION_SQL,
+    "stream_cleanse_order_detail": CLEAN_ORDER_DETAIL_SQL,
+    "fact_incremental_upsert": FACT_INTERNET_SALES_SQL,
 }

@@ -11,6 +11,7 @@ and lets every report read the stored marts, as dashboards do.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,9 @@ class SalesWarehouse:
         self.store = store.rstrip("/") if store else None
         self._sources = dict(sources or {})
         self._layers: dict[str, DataFrame] = {}
+        # Layers may be requested from several threads (concurrent loads);
+        # each is built and written by exactly one of them.
+        self._lock = threading.RLock()
 
     # ------------------------------------------------------------------ plumbing
 
@@ -57,17 +61,20 @@ class SalesWarehouse:
             raise KeyError(f"no input for {source}")
         return self.spark.read.parquet(f"{self.raw_root}/{source}.parquet")
 
-    def _layer(self, name: str, build: Callable[[], DataFrame], layout: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        if name in self._layers:
-            return self._layers[name]
-        df = build()
-        if self.store:
-            path = f"{self.store}/{name}"
-            out = layout(df) if layout else df
-            out.write.mode("overwrite").parquet(path)
-            df = self.spark.read.parquet(path)
-        self._layers[name] = df
-        return df
+    def _layer(
+        self, name: str, build: Callable[[], DataFrame], layout: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        with self._lock:
+            if name in self._layers:
+                return self._layers[name]
+            df = build()
+            if self.store:
+                path = f"{self.store}/{name}"
+                out = layout(df) if layout else df
+                out.write.mode("overwrite").parquet(path)
+                df = self.spark.read.parquet(path)
+            self._layers[name] = df
+            return df
 
     def use_layer(self, name: str, df: DataFrame) -> None:
         """Serve ``name`` from ``df`` (for example a stored table) instead of building it."""
