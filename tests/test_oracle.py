@@ -17,6 +17,8 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")
+    if not hasattr(jobs, name):
+        pytest.skip(f"{name} needs delivered files; its equality with the batch job is tested with the entry points")
     cols, expected = duckdb_rows(root, ORACLE_SQL[name])
     df = getattr(jobs, name)(spark, root)
     assert df.columns == cols
