@@ -832,6 +832,148 @@ flagged AS (
 SELECT * FROM flagged WHERE len(failed_rules) > 0
 """
 
+_STAR = f"""fact AS ({FACT_INTERNET_SALES_SQL}), dp AS ({DIM_PRODUCT_SQL}), dc AS ({DIM_CUSTOMER_SQL}),
+dt AS ({DIM_SALES_TERRITORY_SQL}), dcur AS ({DIM_CURRENCY_SQL}), dpr AS ({DIM_PROMOTION_SQL}), cal AS ({DIM_DATE_SQL})"""
+_MARTS = f"""ml AS ({MART_ORDER_LINE_SQL}), mm AS ({MART_MONTHLY_SQL}), mp AS ({MART_PRODUCT_SQL}),
+mt AS ({MART_TERRITORY_SQL}), ms AS ({MART_CUSTOMER_SEGMENTS_SQL})"""
+_MART_NAMES = [("mart_monthly", "mm"), ("mart_product", "mp"), ("mart_territory", "mt"), ("mart_customer_segments", "ms")]
+
+AUDIT_FACT_GRAIN_SQL = f"""WITH {_STAR},
+g AS (SELECT count(*) AS n FROM fact GROUP BY sales_order_id, sales_order_detail_id)
+SELECT count(*) FILTER (WHERE n > 1) AS duplicate_grain_keys, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS excess_rows FROM g"""
+
+AUDIT_MART_GRAIN_SQL = f"""WITH {_MARTS},
+g AS (SELECT count(*) AS n FROM ml GROUP BY sales_order_id, sales_order_detail_id)
+SELECT count(*) FILTER (WHERE n > 1) AS duplicate_grain_keys FROM g"""
+
+AUDIT_MART_COUNT_SQL = f"""WITH {_STAR}, {_MARTS}
+SELECT (SELECT count(*) FROM fact) AS fact_rows, (SELECT count(*) FROM ml) AS mart_rows,
+       (SELECT count(*) FROM ml) - (SELECT count(*) FROM fact) AS difference"""
+
+AUDIT_FACT_COUNT_SQL = f"""WITH {_STAR}, lines AS ({CLEAN_ORDER_DETAIL_SQL}), headers AS ({CLEAN_ORDER_HEADER_SQL}),
+newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sales_order_id
+                          ORDER BY modified_at DESC, extracted_at DESC) AS rn FROM headers) WHERE rn = 1),
+src AS (SELECT DISTINCT sales_order_id, sales_order_detail_id FROM lines
+        WHERE sales_order_id IN (SELECT sales_order_id FROM newest WHERE online_order_flag))
+SELECT (SELECT count(*) FROM src) AS source_lines, (SELECT count(*) FROM fact) AS fact_rows,
+       (SELECT count(*) FROM src) - (SELECT count(*) FROM fact) AS difference"""
+
+AUDIT_CALENDAR_COVERAGE_SQL = f"""WITH h AS ({CLEAN_ORDER_HEADER_SQL}), cal AS ({DIM_DATE_SQL})
+{" UNION ALL ".join(
+    f"SELECT '{r}' AS role, count(*) AS missing_dates FROM (SELECT DISTINCT CAST({r}_date AS DATE) AS d FROM h "
+    f"WHERE {r}_date IS NOT NULL) x WHERE d NOT IN (SELECT date FROM cal)" for r in ["order", "due", "ship"])}"""
+
+_TYPE2 = [("dim_customer", "dc", "customer_id"), ("dim_product", "dp", "product_id"),
+          ("dim_currency", "dcur", "currency_rate_id"), ("dim_sales_territory", "dt", "territory_id")]
+
+AUDIT_CURRENT_ROWS_SQL = f"""WITH {_STAR}
+{" UNION ALL ".join(
+    f"SELECT '{name}' AS dimension, CAST(coalesce(sum(n), 0) AS BIGINT) AS current_rows, "
+    f"count(*) FILTER (WHERE n > 1) AS duplicate_current_keys "
+    f"FROM (SELECT count(*) AS n FROM {alias} {'WHERE valid_to IS NULL' if name != 'dim_promotion' else ''} GROUP BY {key})"
+    for name, alias, key in [_TYPE2[0], _TYPE2[1], ("dim_promotion", "dpr", "special_offer_id"), _TYPE2[2], _TYPE2[3]])}"""
+
+AUDIT_SCD2_OVERLAP_SQL = f"""WITH {_STAR}
+{" UNION ALL ".join(
+    f"SELECT '{name}' AS dimension, "
+    f"count(*) FILTER (WHERE nxt IS NOT NULL AND valid_to IS NOT NULL AND valid_to > nxt) AS reference_overlaps, "
+    f"count(*) FILTER (WHERE nxt IS NOT NULL AND (valid_to IS NULL OR valid_to > nxt)) AS strict_overlaps "
+    f"FROM (SELECT valid_to, lead(valid_from) OVER (PARTITION BY {key} ORDER BY valid_from) AS nxt FROM {alias})"
+    for name, alias, key in _TYPE2)}"""
+
+
+def _dupes(table: str, keys: str, where: str = "") -> str:
+    return f"(SELECT count(*) FROM (SELECT count(*) AS n FROM {table} {where} GROUP BY {keys}) WHERE n > 1)"
+
+
+AUDIT_UNIQUE_KEYS_SQL = f"""WITH {_STAR}
+SELECT 'dim_date' AS table_name, {_dupes('cal', 'date_key')} AS duplicate_keys, {_dupes('cal', 'date_key')} AS duplicate_surrogate_keys
+UNION ALL SELECT 'dim_promotion', {_dupes('dpr', 'special_offer_id')}, {_dupes('dpr', 'promotion_key')}
+UNION ALL SELECT 'dim_product', {_dupes('dp', 'product_id', 'WHERE valid_to IS NULL')}, {_dupes('dp', 'product_key')}
+UNION ALL SELECT 'dim_customer', {_dupes('dc', 'customer_id', 'WHERE valid_to IS NULL')}, {_dupes('dc', 'customer_key')}
+UNION ALL SELECT 'dim_currency', {_dupes('dcur', 'currency_rate_id', 'WHERE valid_to IS NULL')}, {_dupes('dcur', 'currency_key')}
+UNION ALL SELECT 'dim_sales_territory', {_dupes('dt', 'territory_id', 'WHERE valid_to IS NULL')}, {_dupes('dt', 'sales_territory_key')}
+UNION ALL SELECT 'fact_internet_sales', {_dupes('fact', 'sales_order_id, sales_order_detail_id')},
+                 {_dupes('fact', 'sales_order_id, sales_order_detail_id')}"""
+
+_DISPLAY = [
+    "product_name", "product_category_name", "product_subcategory_name", "product_line", "product_class",
+    "product_style", "product_color", "customer_name", "yearly_income", "education", "occupation", "gender",
+    "marital_status", "home_owner_flag", "commute_distance", "customer_city", "customer_state_province",
+    "territory_name", "territory_group",
+]
+AUDIT_DISPLAY_FIELDS_SQL = f"""WITH {_MARTS}
+{" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM ml" for c in _DISPLAY)}"""
+
+_LABELS = {
+    "mart_monthly": ["order_year", "order_month", "order_month_name"],
+    "mart_product": ["product_category_name", "product_subcategory_name", "product_name"],
+    "mart_territory": ["territory_group", "territory_name", "territory_country_region_code"],
+    "mart_customer_segments": _SEGMENT_KEYS,
+}
+AUDIT_GROUP_LABELS_SQL = f"""WITH {_MARTS}
+{" UNION ALL ".join(
+    f"SELECT '{name}' AS mart_name, count(*) FILTER (WHERE {' OR '.join(c + ' IS NULL' for c in _LABELS[name])}) "
+    f"AS null_label_rows FROM {alias}" for name, alias in _MART_NAMES)}"""
+
+AUDIT_MART_TOTALS_SQL = f"""WITH {_STAR}, {_MARTS}
+SELECT (SELECT sum(sales_amount_before_discount) FROM fact) - (SELECT sum(gross_sales_amount) FROM ml) AS gross_difference,
+       (SELECT sum(sales_amount) FROM fact) - (SELECT sum(net_sales_amount) FROM ml) AS net_difference,
+       (SELECT sum(discount_amount) FROM fact) - (SELECT sum(discount_amount) FROM ml) AS discount_difference,
+       CAST((SELECT sum(order_quantity) FROM fact) - (SELECT sum(order_quantity) FROM ml) AS BIGINT) AS quantity_difference"""
+
+AUDIT_AGGREGATE_TOTALS_SQL = f"""WITH {_MARTS}
+{" UNION ALL ".join(
+    f"SELECT '{name}' AS mart_name, "
+    f"CAST(coalesce((SELECT sum(order_line_count) FROM {a}), 0) - (SELECT count(*) FROM ml) AS BIGINT) AS line_count_difference, "
+    f"CAST((SELECT sum(order_quantity) FROM {a}) - (SELECT sum(order_quantity) FROM ml) AS BIGINT) AS quantity_difference, "
+    f"(SELECT sum(gross_sales_amount) FROM {a}) - (SELECT sum(gross_sales_amount) FROM ml) AS gross_difference, "
+    f"(SELECT sum(net_sales_amount) FROM {a}) - (SELECT sum(net_sales_amount) FROM ml) AS net_difference, "
+    f"(SELECT sum(discount_amount) FROM {a}) - (SELECT sum(discount_amount) FROM ml) AS discount_difference"
+    for name, a in _MART_NAMES)}"""
+
+
+def _rate_checks(alias: str) -> str:
+    pairs = [("average_order_value", "net_sales_amount", "order_count"),
+             ("discount_rate", "discount_amount", "gross_sales_amount")]
+    mism, zero, null = [], [], []
+    for ratio, num, den in pairs:
+        d = f"CAST({den} AS DOUBLE)"
+        e = f"(CAST({num} AS DOUBLE) / {d})"
+        nz = f"coalesce({d} <> 0, false)"
+        mism.append(f"({nz} AND {ratio} IS NOT NULL AND abs({ratio} - {e}) > 1e-9 * greatest(abs({e}), 1e-300))")
+        zero.append(f"(NOT {nz} AND {ratio} IS NOT NULL)")
+        null.append(f"({nz} AND {ratio} IS NULL)")
+    return (f"count(*) FILTER (WHERE {' OR '.join(mism)}) AS formula_mismatches, "
+            f"count(*) FILTER (WHERE {' OR '.join(zero)}) AS zero_divisor_non_null, "
+            f"count(*) FILTER (WHERE {' OR '.join(null)}) AS null_with_divisor FROM {alias}")
+
+
+AUDIT_RATES_SQL = f"""WITH {_MARTS}
+{" UNION ALL ".join(f"SELECT '{name}' AS mart_name, {_rate_checks(a)}" for name, a in _MART_NAMES)}"""
+
+AUDIT_FOREIGN_KEYS_SQL = f"""WITH {_STAR}
+{" UNION ALL ".join(
+    f"SELECT '{fk}' AS key_name, count(*) FILTER (WHERE {fk} IS NULL OR {fk} NOT IN (SELECT {dk} FROM {d})) AS orphan_rows FROM fact"
+    for fk, d, dk in [("product_key", "dp", "product_key"), ("customer_key", "dc", "customer_key"),
+                      ("promotion_key", "dpr", "promotion_key"), ("currency_key", "dcur", "currency_key"),
+                      ("sales_territory_key", "dt", "sales_territory_key"),
+                      ("order_date_key", "cal", "date_key"), ("due_date_key", "cal", "date_key")])}
+UNION ALL SELECT 'ship_date_key', count(*) FILTER (WHERE ship_date_key IS NOT NULL
+                                                   AND ship_date_key NOT IN (SELECT date_key FROM cal)) FROM fact"""
+
+AUDIT_MEASURES_SQL = f"""WITH {_STAR}, lines AS ({CLEAN_ORDER_DETAIL_SQL}),
+src AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sales_order_id, sales_order_detail_id
+                       ORDER BY modified_at DESC, extracted_at DESC) AS rn FROM lines) WHERE rn = 1),
+j AS (SELECT f.order_quantity, f.unit_price, f.sales_amount, s.order_quantity AS s_q, s.unit_price AS s_p,
+             s.line_total AS s_t, s.sales_order_id IS NOT NULL AS found
+      FROM fact f LEFT JOIN src s USING (sales_order_id, sales_order_detail_id))
+{" UNION ALL ".join(
+    f"SELECT '{m}' AS measure_name, count(*) FILTER (WHERE found) AS compared_rows, "
+    f"CAST(max(CASE WHEN found THEN abs({m} - {s}) END) AS DECIMAL(18,4)) AS max_abs_difference, "
+    f"count(*) FILTER (WHERE NOT found) AS unmatched_rows FROM j"
+    for m, s in [("order_quantity", "s_q"), ("unit_price", "s_p"), ("sales_amount", "s_t")])}"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_order_header": CLEAN_ORDER_HEADER_SQL,
     "clean_order_detail": CLEAN_ORDER_DETAIL_SQL,
@@ -880,6 +1022,21 @@ ORACLE_SQL: dict[str, str] = {
     "high_discount_low_sales": HIGH_DISCOUNT_LOW_SALES_SQL,
     "filtered_report": FILTERED_REPORT_SQL,
     "resolve_late_members": RESOLVE_LATE_MEMBERS_SQL,
+    "audit_fact_grain": AUDIT_FACT_GRAIN_SQL,
+    "audit_mart_grain": AUDIT_MART_GRAIN_SQL,
+    "audit_mart_count": AUDIT_MART_COUNT_SQL,
+    "audit_fact_count": AUDIT_FACT_COUNT_SQL,
+    "audit_calendar_coverage": AUDIT_CALENDAR_COVERAGE_SQL,
+    "audit_current_rows": AUDIT_CURRENT_ROWS_SQL,
+    "audit_scd2_overlap": AUDIT_SCD2_OVERLAP_SQL,
+    "audit_unique_keys": AUDIT_UNIQUE_KEYS_SQL,
+    "audit_display_fields": AUDIT_DISPLAY_FIELDS_SQL,
+    "audit_group_labels": AUDIT_GROUP_LABELS_SQL,
+    "audit_mart_totals": AUDIT_MART_TOTALS_SQL,
+    "audit_aggregate_totals": AUDIT_AGGREGATE_TOTALS_SQL,
+    "audit_rates": AUDIT_RATES_SQL,
+    "audit_foreign_keys": AUDIT_FOREIGN_KEYS_SQL,
+    "audit_measures": AUDIT_MEASURES_SQL,
     "expect_quarantine": EXPECT_QUARANTINE_SQL,
     # Jobs that build the same table another way: one snapshot or load at a
     # time, or from streams of delivered files.
