@@ -17,7 +17,7 @@ class Field:
     ``kind`` is a Spark SQL type name (``bigint``, ``int``, ``decimal(18,4)``,
     ``boolean``, ``string``), ``timestamp`` for ISO text times, or ``keep``
     to pass a column through untouched.  Casts never
-    raise: text that does not convert becomes NULL for the rules to judge.
+    raise: text that does not convert becomes NULL for the rules to decide.
     """
 
     source: str
