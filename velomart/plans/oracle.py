@@ -974,6 +974,27 @@ j AS (SELECT f.order_quantity, f.unit_price, f.sales_amount, s.order_quantity AS
     f"count(*) FILTER (WHERE NOT found) AS unmatched_rows FROM j"
     for m, s in [("order_quantity", "s_q"), ("unit_price", "s_p"), ("sales_amount", "s_t")])}"""
 
+_REPORTED = {
+    "kpi_summary": KPI_SUMMARY_SQL, "monthly_trend": MONTHLY_TREND_SQL, "yearly_summary": YEARLY_SUMMARY_SQL,
+    "category_performance": CATEGORY_PERFORMANCE_SQL, "subcategory_performance": SUBCATEGORY_PERFORMANCE_SQL,
+    "top_products": TOP_PRODUCTS_SQL, "territory_group_performance": TERRITORY_GROUP_PERFORMANCE_SQL,
+    "territory_ranking": TERRITORY_RANKING_SQL, "income_segments": INCOME_SEGMENTS_SQL,
+    "education_occupation": EDUCATION_OCCUPATION_SQL, "top_segments": TOP_SEGMENTS_SQL,
+}
+
+AUDIT_REPORTS_SQL = f"""WITH {_MARTS}, kpi AS ({KPI_SUMMARY_SQL}),
+{", ".join(f"r_{n} AS ({q})" for n, q in _REPORTED.items())},
+tot AS (SELECT sum(net_sales_amount) AS n, sum(gross_sales_amount) AS g, sum(discount_amount) AS d,
+               sum(order_quantity) AS q, sum(order_count) AS o FROM mm),
+empty AS (SELECT {" + ".join(f"(CASE WHEN (SELECT count(*) FROM r_{n}) = 0 THEN 1 ELSE 0 END)" for n in _REPORTED)} AS e)
+SELECT 'kpi_net' AS check_name, CAST(coalesce(kpi.net_sales_amount - tot.n, 0) AS DECIMAL(38,6)) AS difference FROM kpi, tot
+UNION ALL SELECT 'kpi_gross', CAST(coalesce(kpi.gross_sales_amount - tot.g, 0) AS DECIMAL(38,6)) FROM kpi, tot
+UNION ALL SELECT 'kpi_discount', CAST(coalesce(kpi.discount_amount - tot.d, 0) AS DECIMAL(38,6)) FROM kpi, tot
+UNION ALL SELECT 'kpi_quantity', CAST(coalesce(kpi.order_quantity - tot.q, 0) AS DECIMAL(38,6)) FROM kpi, tot
+UNION ALL SELECT 'kpi_orders', CAST(coalesce(kpi.order_count - tot.o, 0) AS DECIMAL(38,6)) FROM kpi, tot
+UNION ALL SELECT 'kpi_customers', CAST(kpi.customer_count - (SELECT count(DISTINCT customer_id) FROM ml) AS DECIMAL(38,6)) FROM kpi
+UNION ALL SELECT 'empty_reports', CAST(e AS DECIMAL(38,6)) FROM empty"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_order_header": CLEAN_ORDER_HEADER_SQL,
     "clean_order_detail": CLEAN_ORDER_DETAIL_SQL,
@@ -1037,6 +1058,7 @@ ORACLE_SQL: dict[str, str] = {
     "audit_rates": AUDIT_RATES_SQL,
     "audit_foreign_keys": AUDIT_FOREIGN_KEYS_SQL,
     "audit_measures": AUDIT_MEASURES_SQL,
+    "audit_reports": AUDIT_REPORTS_SQL,
     "expect_quarantine": EXPECT_QUARANTINE_SQL,
     # Jobs that build the same table another way: one snapshot or load at a
     # time, or from streams of delivered files.
