@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from velomart.llm.byte_bpe import encode_texts, read_ranks
-from velomart.llm.common import documents, stored
+from velomart.llm.common import documents, prepare, stored
 from velomart.llm.exact_dedup import without_copies
 from velomart.llm.language_id import in_known_language
 from velomart.llm.simhash import without_near_copies
@@ -41,6 +41,7 @@ def free_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their ``token_ids``."""
+    prepare(spark)
     return encode_texts(docs, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
 
 

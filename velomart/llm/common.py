@@ -11,9 +11,15 @@ from velomart.session import new_run_folder
 BATCH_ROWS = 500
 
 
+def prepare(spark: SparkSession) -> None:
+    """Session settings for long texts: short Arrow batches, and no shuffle files kept after a step."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table under ``root``."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    prepare(spark)
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
@@ -23,6 +29,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps start from the files, so a lost executor costs no recomputation
     and nothing that follows repeats the work before it.
     """
+    prepare(df.sparkSession)
     path = f"{new_run_folder(df.sparkSession, 'llm')}/{purpose}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
