@@ -143,9 +143,15 @@ class Encoder:
     def _encode(self, text: str) -> list[int]:
         found: list[int] = []
         for piece in self.pieces(text):
-            data = piece.encode()
-            whole = self.vocabulary.ranks.get(data)
-            found += [whole] if whole is not None else PrefixTable(self.vocabulary, data).ids()
+            # A word's piece is the same with and without a mark after it.
+            own = self._words.get(piece[1:]) if piece[0] == " " else None
+            if own is None:
+                data = piece.encode()
+                whole = self.vocabulary.ranks.get(data)
+                own = [whole] if whole is not None else PrefixTable(self.vocabulary, data).ids()
+                if piece[0] == " " and len(piece) <= 64:
+                    self._words[piece[1:]] = own
+            found += own
         return found
 
     def encode(self, text: str) -> list[int]:
