@@ -1,14 +1,9 @@
 """Shred the customer survey XML into typed columns.
 
-Each field is read with XPath by *local name*, so a default namespace, a
-prefixed namespace or none at all give the same values, and the first
-repeated element wins.  Values are trimmed and blank values become NULL.
-A root other than the expected one gives NULL for every field.
-
-XPath raises on text that is not well-formed XML, which would fail the
-whole job for one bad row.  Each document is therefore first checked with
-the tolerant ``from_xml`` parser and with a root-element test, and only
-documents passing both are handed to XPath; the rest give NULL fields.
+Each field is read by *local name*, so a default namespace, a prefixed one or
+none at all give the same values, and the first of repeated elements wins.
+Values are trimmed and blank values become NULL.  A document that is not
+well-formed, or whose root is another, gives NULL for every field.
 """
 
 from __future__ import annotations
@@ -16,41 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One root element, optionally after an XML declaration, closed at the end.
-_SINGLE_ROOT = (
-    r"(?s)^\s*(<\?xml[^>]*\?>\s*)?<((?:[A-Za-z_][\w.\-]*:)?[A-Za-z_][\w.\-]*)[\s/>]"
-    r".*</\2\s*>\s*$"
-)
-
-
-def well_formed(doc: Column) -> Column:
-    """True when ``doc`` parses as a single-rooted XML document."""
-    parsed = F.from_xml(doc, "_corrupt_record string", {"mode": "PERMISSIVE"})
-    return (
-        doc.isNotNull()
-        & parsed.getField("_corrupt_record").isNull()
-        & doc.rlike(_SINGLE_ROOT)
-    )
-
-
-def _field_text(doc: Column, root: str, field: str) -> Column:
-    path = f"/*[local-name()='{root}']/*[local-name()='{field}'][1]/text()"
-    value = F.trim(F.xpath_string(doc, F.lit(path)))
-    return F.when(F.length(value) > 0, value)
+_PREFIXED_TAG = r"<(/?)[A-Za-z_][\w.\-]*:(?=[A-Za-z_])"
 
 
-def survey_fields_xpath(doc: Column | str, root: str, fields: list[str]) -> dict[str, Column]:
-    """Like :func:`survey_fields`, with one XPath evaluation per field.
+_COMMENT = r"(?s)<!--.*?-->"
+_OPENED = r"<([A-Za-z_][\w.\-]*:[\w.\-]+)(?:\s[^<>]*)?(?<!/)>"
+_CLOSED = r"</([A-Za-z_][\w.\-]*:[\w.\-]+)\s*>"
 
-    Each evaluation parses the document again; :func:`survey_fields` parses
-    it once and is the one the cleansing job uses.
-    """
-    d = F.col(doc) if isinstance(doc, str) else doc
-    ok = well_formed(d)
-    return {f: F.when(ok, _field_text(d, root, f)) for f in fields}
 
-
-_PREFIXED_TAG = r"<(/?)[A-Za-z_][\w.\-]*:(?=[A-Za-z_])"
+def _names(doc: Column, tag: str) -> Column:
+    return F.array_sort(F.regexp_extract_all(doc, F.lit(tag), F.lit(1)))
 
 
 def _rooted(root: str) -> str:
@@ -69,11 +39,14 @@ def survey_fields(doc: Column | str, root: str, fields: list[str]) -> dict[str,
     (the parser flags it), has another root, or has more than one root gives
     NULL for every field.
     """
-    d = F.col(doc) if isinstance(doc, str) else doc
+    d = F.regexp_replace(F.col(doc) if isinstance(doc, str) else doc, _COMMENT, "")
     plain = F.regexp_replace(d, _PREFIXED_TAG, "<$1")
     schema = ", ".join(f"`{f}` array<string>" for f in fields) + ", `_corrupt_record` string"
     parsed = F.from_xml(plain, schema, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "true"})
-    ok = d.isNotNull() & d.rlike(_rooted(root)) & parsed.getField("_corrupt_record").isNull()
+    # Without their prefixes, tags that close another one's prefix would pass, as would a second root.
+    paired = _names(d, _OPENED) == _names(d, _CLOSED)
+    single = F.regexp_count(plain, F.lit(rf"</{root}\s*>")) == 1
+    ok = d.isNotNull() & d.rlike(_rooted(root)) & parsed.getField("_corrupt_record").isNull() & paired & single
     out = {}
     for f in fields:
         value = F.trim(F.element_at(parsed.getField(f), 1))

@@ -63,7 +63,7 @@ def reaggregate(mart: DataFrame, by: list[str], extra: list[Column] | None = Non
         F.sum("gross_sales_amount").alias("gross_sales_amount"),
         F.sum("discount_amount").alias("discount_amount"),
         F.sum("order_quantity").cast("bigint").alias("order_quantity"),
-        F.sum("order_count").cast("bigint").alias("order_count"),
+        F.coalesce(F.sum("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
     ] + list(extra or [])
     grouped = mart.groupBy(*by) if by else mart.groupBy()
     return with_ratios(grouped.agg(*aggs))

@@ -72,7 +72,7 @@ def expect_metrics(df: DataFrame, rules: Rules, source: str) -> DataFrame:
 
 
 def gate(checks: DataFrame, violation_cols: Iterable[str], name: str) -> DataFrame:
-    """Raise :class:`QualityGateError` when any violation column is non-zero.
+    """Raise :class:`QualityGateError` when any violation column is non-zero or NULL.
 
     ``checks`` is a small summary (a few rows); only it reaches the driver.
     Returns ``checks`` unchanged so the gate can sit inside a chain.
@@ -80,7 +80,7 @@ def gate(checks: DataFrame, violation_cols: Iterable[str], name: str) -> DataFra
     cols = list(violation_cols)
     bad = F.lit(False)
     for c in cols:
-        bad = bad | F.coalesce(F.col(c) != 0, F.lit(False))
+        bad = bad | F.coalesce(F.col(c) != 0, F.lit(True))
     offending = checks.where(bad).limit(20).collect()
     if offending:
         raise QualityGateError(f"{name}: {[r.asDict() for r in offending]}")

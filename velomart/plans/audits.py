@@ -311,13 +311,15 @@ def audit_reports(
     empty = _union(flags).agg(F.sum("_e").alias("_e"))
     row = _pair(_pair(_pair(kpi, m), c), empty)
     dec = "decimal(38,6)"
+    # A missing figure counts as zero, so it differs from a total that is not.
+    against = lambda figure, total: F.coalesce(F.col(figure), F.lit(0)) - F.coalesce(F.col(total), F.lit(0))
     checks = [
-        ("kpi_net", F.col("net_sales_amount") - F.col("m_net")),
-        ("kpi_gross", F.col("gross_sales_amount") - F.col("m_gross")),
-        ("kpi_discount", F.col("discount_amount") - F.col("m_disc")),
-        ("kpi_quantity", F.col("order_quantity") - F.col("m_qty")),
-        ("kpi_orders", F.col("order_count") - F.col("m_orders")),
-        ("kpi_customers", F.col("customer_count") - F.col("m_customers")),
+        ("kpi_net", against("net_sales_amount", "m_net")),
+        ("kpi_gross", against("gross_sales_amount", "m_gross")),
+        ("kpi_discount", against("discount_amount", "m_disc")),
+        ("kpi_quantity", against("order_quantity", "m_qty")),
+        ("kpi_orders", against("order_count", "m_orders")),
+        ("kpi_customers", against("customer_count", "m_customers")),
         ("empty_reports", F.col("_e")),
     ]
     return _union(

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.operators.quality import gate
+from velomart.operators.quality import assert_unique, gate
 from velomart.plans import audits
 from velomart.plans.cleanse import MODEL_SOURCES
 from velomart.plans.history import VersionedTable, _exists
@@ -125,9 +125,10 @@ def warehouse_refresh(spark: SparkSession, landing_root: str, state_root: str) -
     gold = wh.gold_tables()
     dims_only = {k: v for k, v in gold.items() if k != "fact_internet_sales"}
     gate(audits.audit_unique_keys(dims_only), ["duplicate_keys"], "audit_unique_keys")
-    loader = FactLoader(spark, wh, f"{state_root}/fact")
+    # The grain is checked on what a load wrote, before that load is logged.
+    grain = ["sales_order_id", "sales_order_detail_id"]
+    loader = FactLoader(spark, wh, f"{state_root}/fact", check=lambda written: assert_unique(written, grain, "fact grain"))
     wh.use_layer("fact_internet_sales", loader.run())
-    gate(audits.audit_unique_keys(wh.gold_tables()), ["duplicate_keys"], "audit_unique_keys")
     tables = {name: getattr(wh, name)() for name in PUBLISHED}
     _counts(tables).write.mode("overwrite").parquet(f"{run_dir}/_counts")
     fingerprint.write.mode("overwrite").parquet(f"{run_dir}/_fingerprint")

@@ -201,7 +201,7 @@ class SalesWarehouse:
         return self._layer(
             "fact_internet_sales",
             lambda: fact.fact_internet_sales(self.staged_fact()),
-            layout=lambda df: clustered(df, ["order_date_key"]),
+            layout=lambda df: clustered(df, ["order_date_key", "sales_order_id"]),
         )
 
     def rejected_fact_lines(self) -> DataFrame:

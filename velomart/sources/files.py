@@ -66,15 +66,12 @@ def export_summary(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     return out
 
 
-def infer_json_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> StructType:
+def infer_json_schema(spark: SparkSession, path: str) -> StructType:
     """Schema the delivered JSON files infer to, without the file-level columns.
 
-    ``sampling_ratio`` below 1 bounds the inference scan on very large
-    deliveries; the incremental reader then uses this fixed schema.
+    All rows are read, so a column that few rows have is not missed.
     """
-    inferred = (
-        spark.read.option("recursiveFileLookup", "true").option("samplingRatio", sampling_ratio).json(path).schema
-    )
+    inferred = spark.read.option("recursiveFileLookup", "true").json(path).schema
     return StructType([f for f in inferred.fields if f.name not in FILE_COLUMNS])
 
 
