@@ -160,6 +160,8 @@ def close_codes(codes: DataFrame, max_bits: int = MAX_BITS, node_limit: int = NO
             *[x for mask, found in finer.items() for x in (F.lit(_signed(mask)), F.array(*[F.lit(_signed(m)) for m in found]))]
         )
         rows = rows.withColumn("mask", F.explode(masks[F.col("mask")]))
+        if links is not None:
+            rows = rows.distinct()  # nodes factored differently may have a finer one in common
         rows = rows.withColumn("pattern", F.col("code").bitwiseAND(F.col("mask")))
         sizes = stored(rows.groupBy("mask", "pattern").agg(F.count("*").alias("size")).where("size > 1"), "nodes")
         free = {mask: ((1 << BITS) - 1) & ~mask for found in finer.values() for mask in found}
