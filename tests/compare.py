@@ -22,6 +22,9 @@ RAW_TABLES = [
     "sales_territory",
     "special_offer",
     "currency_rate",
+    "email_address",
+    "country_region",
+    "special_offer_product",
 ]
 
 

@@ -15,15 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.plans import reports
+from velomart.plans import analyses, reports
 from velomart.plans.history import replay_product
 from velomart.plans.incremental import FactLoader
 from velomart.plans.refresh import bi_refresh as refresh_bi
+from velomart.plans.validation import record_rule_counts
 from velomart.plans.warehouse import SalesWarehouse, open_warehouse
 from velomart.session import new_run_folder
 from velomart.sources.files import export_json as write_json
 from velomart.sources.files import export_summary
-from velomart.plans.cleanse import MODEL_SOURCES
+from velomart.plans.cleanse import SPECS
 
 _OPEN: dict[tuple[str, str], SalesWarehouse] = {}
 
@@ -89,6 +90,18 @@ def clean_currency_rate(spark: SparkSession, raw_root: str) -> DataFrame:
     return warehouse(spark, raw_root).clean("currency_rate")
 
 
+def clean_email_address(spark: SparkSession, raw_root: str) -> DataFrame:
+    return warehouse(spark, raw_root).clean("email_address")
+
+
+def clean_country_region(spark: SparkSession, raw_root: str) -> DataFrame:
+    return warehouse(spark, raw_root).clean("country_region")
+
+
+def clean_special_offer_product(spark: SparkSession, raw_root: str) -> DataFrame:
+    return warehouse(spark, raw_root).clean("special_offer_product")
+
+
 QUARANTINE_COLUMNS = [
     "sales_order_id",
     "sales_order_detail_id",
@@ -115,6 +128,12 @@ def expect_metrics(spark: SparkSession, raw_root: str) -> DataFrame:
     return warehouse(spark, raw_root).rule_metrics()
 
 
+def expect_metrics_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Passed and failed rows per rule for every delivery of every source."""
+    wh = warehouse(spark, raw_root)
+    return record_rule_counts({s: wh.raw(s) for s in SPECS}, new_run_folder(spark, "rule_counts"))
+
+
 def preview_order_lines(spark: SparkSession, raw_root: str) -> DataFrame:
     """Ten raw order lines for a quick look (which ten is unspecified)."""
     return warehouse(spark, raw_root).raw("order_detail").limit(10)
@@ -215,7 +234,7 @@ high_discount_low_sales = _report("high_discount_low_sales")
 # The dashboard's shared filters in their example setting.
 EXAMPLE_FILTERS = {
     "order_year": [2023],
-    "territory_group": ["Europe"],
+    "territory_group": ["Continental"],
     "product_category_name": ["Cycles"],
 }
 
@@ -225,6 +244,44 @@ def filtered_report(spark: SparkSession, raw_root: str) -> DataFrame:
     return reports.filtered_report(warehouse(spark, raw_root).report("monthly_trend"), EXAMPLE_FILTERS)
 
 
+# ---------------------------------------------------------------- analyses
+
+
+def mart_order_line_exact_metrics(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Exact order and customer counts at each report's grain, beside the report's summed counts."""
+    wh = warehouse(spark, raw_root)
+    return analyses.exact_report_metrics(wh.mart_order_line(), wh.aggregate_marts())
+
+
+def sales_restatement(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Each order month's online sales as known after each delivery month."""
+    wh = warehouse(spark, raw_root)
+    deliveries = wh.raw("order_detail").select("extracted_at").union(wh.raw("order_header").select("extracted_at"))
+    return analyses.sales_restatement(wh.clean("order_detail"), wh.clean("order_header"), deliveries)
+
+
+def customer_contacts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Contact list of current personal customers."""
+    wh = warehouse(spark, raw_root)
+    return analyses.customer_contacts(
+        wh.dim_customer(),
+        wh.clean("email_address"),
+        wh.raw("email_address"),
+        wh.clean("country_region"),
+        wh.raw("country_region"),
+    )
+
+
+def customer_retention(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customers who order again in the months after their first purchase."""
+    return analyses.customer_retention(warehouse(spark, raw_root).mart_order_line())
+
+
+def products_bought_together(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Pairs of products bought in one order, with their lift."""
+    return analyses.products_bought_together(warehouse(spark, raw_root).mart_order_line())
+
+
 # ---------------------------------------------------------------- one step at a time
 
 
@@ -256,7 +313,7 @@ def fact_incremental_upsert(spark: SparkSession, raw_root: str) -> DataFrame:
 def export_json(spark: SparkSession, raw_root: str) -> DataFrame:
     """Each raw table dumped to its own folder of ten JSON files, then counted back."""
     wh = warehouse(spark, raw_root)
-    folders = write_json({s: wh.raw(s) for s in MODEL_SOURCES}, new_run_folder(spark, "export"), files=10)
+    folders = write_json({s: wh.raw(s) for s in SPECS}, new_run_folder(spark, "export"), files=10)
     return export_summary(spark, folders)
 
 

@@ -46,25 +46,29 @@ def expect_quarantine(df: DataFrame, rules: Rules, column: str = "failed_rules")
     return df.withColumn(column, failed_rules(rules)).where(F.size(column) > 0)
 
 
-def expect_metrics(df: DataFrame, rules: Rules, source: str) -> DataFrame:
+def expect_metrics(df: DataFrame, rules: Rules, source: str, by: str | None = None) -> DataFrame:
     """Passed and failed row counts per rule, in one scan of ``df``.
 
-    Returns ``source_table, rule_name, passed_rows, failed_rows``.
+    Returns ``source_table, rule_name, passed_rows, failed_rows``; with ``by``,
+    one set of counts for each value of that column, which comes second.
     """
+    groups = [by] if by else []
     aggs = []
     for i, expr in enumerate(rules.values()):
         aggs.append(F.count_if(_passes(expr)).alias(f"p{i}"))
     aggs.append(F.count(F.lit(1)).alias("n"))
-    counts = df.agg(*aggs)
+    counts = df.groupBy(*groups).agg(*aggs)
     stacked = ", ".join(
         f"'{name.replace(chr(39), '')}', p{i}" for i, name in enumerate(rules.keys())
     )
     return counts.select(
         F.lit(source).alias("source_table"),
+        *groups,
         F.expr(f"stack({len(rules)}, {stacked}) as (rule_name, passed_rows)"),
         "n",
     ).select(
         "source_table",
+        *groups,
         "rule_name",
         F.col("passed_rows").cast("bigint").alias("passed_rows"),
         (F.col("n") - F.col("passed_rows")).cast("bigint").alias("failed_rows"),

@@ -995,7 +995,83 @@ UNION ALL SELECT 'kpi_orders', CAST(coalesce(kpi.order_count - tot.o, 0) AS DECI
 UNION ALL SELECT 'kpi_customers', CAST(kpi.customer_count - (SELECT count(DISTINCT customer_id) FROM ml) AS DECIMAL(38,6)) FROM kpi
 UNION ALL SELECT 'empty_reports', CAST(e AS DECIMAL(38,6)) FROM empty"""
 
+# One branch per report: its groups as text, exact counts of the wide mart and summed counts of the report's mart.
+def _exact(report: str, mart: str, by: list[str]) -> str:
+    keys = ", ".join(by)
+    group = f"GROUP BY {keys}" if by else ""
+    pair = " AND ".join(f"e.{k} IS NOT DISTINCT FROM s.{k}" for k in by) or "true"
+    names = [f"CAST(e.{k} AS VARCHAR)" for k in by] + ["CAST(NULL AS VARCHAR)"] * (3 - len(by))
+    head = f"{keys}, " if by else ""
+    return f"""SELECT '{report}' AS report_name, {names[0]} AS group_1, {names[1]} AS group_2, {names[2]} AS group_3,
+  {', '.join('e.' + c for c in _EXACT_COLUMNS)}, coalesce(s.o, 0) AS summed_order_count, coalesce(s.c, 0) AS summed_customer_count,
+  CAST(e.net_sales_amount AS DOUBLE) / nullif(CAST(s.o AS DOUBLE), 0) AS summed_average_order_value
+FROM (SELECT {head}{_NINE} FROM ml {group}) e
+JOIN (SELECT {head}CAST(sum(order_count) AS BIGINT) AS o, CAST(sum(customer_count) AS BIGINT) AS c FROM {mart} {group}) s ON {pair}"""
+
+
+_EXACT_COLUMNS = ["order_line_count", "order_count", "customer_count", "order_quantity", "gross_sales_amount", "net_sales_amount",
+                  "discount_amount", "average_order_value", "discount_rate"]
+MART_ORDER_LINE_EXACT_METRICS_SQL = f"WITH {_MARTS} " + " UNION ALL ".join([
+    _exact("kpi_summary", "mm", []),
+    _exact("yearly_summary", "mm", ["order_year"]),
+    _exact("category_performance", "mp", ["product_category_name"]),
+    _exact("subcategory_performance", "mp", ["product_category_name", "product_subcategory_name"]),
+    _exact("territory_group_performance", "mt", ["territory_group"]),
+    _exact("income_segments", "ms", ["yearly_income"]),
+    _exact("education_occupation", "ms", ["education", "occupation"]),
+    _exact("segment_comparison", "ms", ["yearly_income", "education", "occupation"]),
+])
+
+# Every delivery month is restaged from scratch.
+SALES_RESTATEMENT_SQL = f"""WITH d AS ({CLEAN_ORDER_DETAIL_SQL}), h AS ({CLEAN_ORDER_HEADER_SQL}),
+months AS (SELECT DISTINCT CAST(date_trunc('month', extracted_at) AS DATE) AS m
+           FROM (SELECT extracted_at FROM order_detail UNION ALL SELECT extracted_at FROM order_header)),
+l AS (SELECT m, sales_order_id, line_total FROM months JOIN d ON date_trunc('month', d.extracted_at) <= m
+      QUALIFY row_number() OVER (PARTITION BY m, sales_order_id, sales_order_detail_id
+                                 ORDER BY modified_at DESC, extracted_at DESC, line_total DESC) = 1),
+o AS (SELECT m, sales_order_id, online_order_flag, order_date FROM months JOIN h ON date_trunc('month', h.extracted_at) <= m
+      QUALIFY row_number() OVER (PARTITION BY m, sales_order_id ORDER BY modified_at DESC, extracted_at DESC,
+                                 online_order_flag DESC NULLS LAST, order_date DESC) = 1),
+s AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, m, count(*) AS n, sum(line_total) AS net
+      FROM l JOIN o USING (m, sales_order_id) WHERE online_order_flag GROUP BY ALL),
+g AS (SELECT f.order_month, months.m, coalesce(s.n, 0) AS n, coalesce(s.net, 0) AS net
+      FROM (SELECT order_month, min(m) AS first FROM s GROUP BY ALL) f JOIN months ON months.m >= f.first
+      LEFT JOIN s ON s.order_month = f.order_month AND s.m = months.m)
+SELECT order_month, m AS delivery_month, n AS order_line_count, net AS net_sales_amount,
+       net - coalesce(lag(net) OVER (PARTITION BY order_month ORDER BY m), 0) AS change_amount FROM g"""
+
+CUSTOMER_CONTACTS_SQL = f"""WITH c AS ({DIM_CUSTOMER_SQL})
+SELECT customer_id, account_number, title, first_name, last_name,
+       (SELECT first(EmailAddress ORDER BY EmailAddressID DESC) FROM email_address e WHERE e.BusinessEntityID = c.person_id
+          AND e.extracted_at = (SELECT max(extracted_at) FROM email_address) AND EmailAddressID IS NOT NULL
+          AND {_ts('ModifiedDate')} IS NOT NULL) AS email_address,
+       email_promotion, city, postal_code, country_region_code,
+       (SELECT max(Name) FROM country_region r WHERE r.CountryRegionCode = c.country_region_code
+          AND r.extracted_at = (SELECT max(extracted_at) FROM country_region)
+          AND {_ts('ModifiedDate')} IS NOT NULL) AS country_region_name
+FROM c WHERE valid_to IS NULL AND person_id IS NOT NULL"""
+
+CUSTOMER_RETENTION_SQL = f"""WITH l AS (SELECT *, date_trunc('month', order_date) AS m FROM ({MART_ORDER_LINE_SQL}) WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS cohort FROM l GROUP BY ALL),
+n AS (SELECT cohort, count(*) AS size FROM f GROUP BY ALL)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(datediff('month', cohort, m) AS INTEGER) AS months_since_first,
+       any_value(size) AS cohort_customers, count(DISTINCT customer_id) AS active_customers, count(DISTINCT sales_order_id) AS order_count,
+       sum(net_sales_amount) AS net_sales_amount, count(DISTINCT customer_id) / CAST(any_value(size) AS DOUBLE) AS retention_rate
+FROM l JOIN f USING (customer_id) JOIN n USING (cohort) GROUP BY cohort, m"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH l AS (SELECT DISTINCT sales_order_id AS o, product_id AS p FROM ({MART_ORDER_LINE_SQL}) WHERE product_id IS NOT NULL),
+n AS (SELECT p, count(*) AS n FROM l GROUP BY p)
+SELECT a.p AS product_id_a, b.p AS product_id_b, count(*) AS order_count, any_value(na.n) AS order_count_a, any_value(nb.n) AS order_count_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT o) FROM l) / (any_value(na.n) * any_value(nb.n)) AS lift
+FROM l a JOIN l b ON a.o = b.o AND a.p < b.p JOIN n na ON na.p = a.p JOIN n nb ON nb.p = b.p GROUP BY a.p, b.p"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "mart_order_line_exact_metrics": MART_ORDER_LINE_EXACT_METRICS_SQL,
+    "sales_restatement": SALES_RESTATEMENT_SQL,
+    "customer_contacts": CUSTOMER_CONTACTS_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "clean_order_header": CLEAN_ORDER_HEADER_SQL,
     "clean_order_detail": CLEAN_ORDER_DETAIL_SQL,
     "clean_product": CLEAN_PRODUCT_SQL,

@@ -26,6 +26,27 @@ from velomart.sources.files import clustered
 
 MARTS = ["mart_monthly", "mart_product", "mart_territory", "mart_customer_segments"]
 
+#: Audits over the warehouse's own tables.
+AUDITS = [
+    "audit_unique_keys",
+    "audit_current_rows",
+    "audit_scd2_overlap",
+    "audit_fact_grain",
+    "audit_foreign_keys",
+    "audit_measures",
+    "audit_fact_count",
+    "audit_mart_count",
+    "audit_mart_grain",
+    "audit_mart_totals",
+    "audit_aggregate_totals",
+    "audit_rates",
+    "audit_display_fields",
+    "audit_group_labels",
+    "audit_calendar_coverage",
+    "audit_reports",
+    "audit_staging",
+]
+
 
 class SalesWarehouse:
     """Lazily built, optionally persisted, layers of the sales model.
