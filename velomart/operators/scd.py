@@ -168,12 +168,12 @@ def infer_members(
 ) -> DataFrame:
     """Placeholder rows for ``wanted`` keys that ``real`` lacks.
 
-    ``wanted`` holds the referenced keys (plus any grouping such as a
+    ``wanted`` holds each referenced key once (plus any grouping such as a
     snapshot number listed in ``keys``); ``fill`` gives the placeholder's
     other columns (NULL attributes, a fixed time, a late flag).  Returns only
     the placeholders, to be unioned with ``real``.
     """
-    missing = wanted.select(*keys).distinct().join(real.select(*keys), keys, "left_anti")
+    missing = wanted.select(*keys).join(real.select(*keys), keys, "left_anti")
     return missing.select(*keys, *[c.alias(name) for name, c in fill.items()])
 
 

@@ -32,6 +32,11 @@ def _pair(a: DataFrame, b: DataFrame) -> DataFrame:
     return _one(a).join(_one(b), "_one").drop("_one")
 
 
+def _stacked(row: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
+    """Rows made from the columns of a one-row aggregate, which is computed once."""
+    return row.select(F.inline(F.array(*[F.struct(*[c.alias(name) for name, c in r.items()]) for r in rows])))
+
+
 def audit_unique_keys(tables: dict[str, tuple[DataFrame, list[str], str | None, bool]]) -> DataFrame:
     """Duplicate business keys (open versions only) and surrogate-key repeats per table.
 
@@ -99,32 +104,25 @@ def audit_fact_grain(fact: DataFrame) -> DataFrame:
 
 
 def audit_foreign_keys(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]], calendar: DataFrame) -> DataFrame:
-    """Fact rows whose key is NULL or matches no dimension row (NULL ship date allowed)."""
-    parts = []
-    for fk, (dim, dk) in dims.items():
-        keys = dim.select(F.col(dk).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-        j = fact.select(F.col(fk).alias("_k")).join(keys, "_k", "left")
-        parts.append(
-            j.agg(F.count_if(F.col("_hit").isNull()).cast("bigint").alias("orphan_rows")).select(
-                F.lit(fk).alias("key_name"), "orphan_rows"
-            )
-        )
-    days = F.broadcast(calendar.select(F.col("date_key").alias("_k")).withColumn("_hit", F.lit(True)))
-    for fk in ["order_date_key", "due_date_key", "ship_date_key"]:
-        j = fact.select(F.col(fk).alias("_k")).join(days, "_k", "left")
-        orphan = F.col("_hit").isNull()
-        if fk == "ship_date_key":
-            orphan = orphan & F.col("_k").isNotNull()
-        parts.append(
-            j.agg(F.count_if(orphan).cast("bigint").alias("orphan_rows")).select(
-                F.lit(fk).alias("key_name"), "orphan_rows"
-            )
-        )
-    return _union(parts)
+    """Fact rows whose key is NULL or matches no dimension row (NULL ship date allowed).
+
+    The fact is read once and counted per key before the join, so a key that
+    most rows share is one row there.
+    """
+    members = {**dims, **{fk: (calendar, "date_key") for fk in ["order_date_key", "due_date_key", "ship_date_key"]}}
+    key = lambda fk, column: [F.lit(fk).alias("key_name"), F.col(column).cast("string").alias("_k")]
+    known = _union([dim.select(*key(fk, dk)) for fk, (dim, dk) in members.items()]).distinct().withColumn("_hit", F.lit(True))
+    used = fact.select(F.inline(F.array(*[F.struct(*key(fk, fk)) for fk in members])))
+    counted = used.groupBy("key_name", "_k").agg(F.count(F.lit(1)).alias("_rows")).join(known, ["key_name", "_k"], "left")
+    orphan = F.col("_hit").isNull() & (F.col("_k").isNotNull() | (F.col("key_name") != "ship_date_key"))
+    orphans = lambda fk: F.coalesce(F.sum(F.when(orphan & (F.col("key_name") == fk), F.col("_rows"))), F.lit(0))
+    totals = counted.agg(*[orphans(fk).alias(fk) for fk in members])
+    return _stacked(totals, [{"key_name": F.lit(fk), "orphan_rows": F.col(fk)} for fk in members])
 
 
 def audit_measures(fact: DataFrame, lines: DataFrame) -> DataFrame:
     """Largest differences between fact measures and the newest source line."""
+    measures = ["order_quantity", "unit_price", "sales_amount"]
     src = newest_lines(lines).select(
         *GRAIN,
         F.col("order_quantity").alias("_src_order_quantity"),
@@ -132,19 +130,26 @@ def audit_measures(fact: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("line_total").alias("_src_sales_amount"),
         F.lit(True).alias("_found"),
     )
-    j = fact.select(*GRAIN, "order_quantity", "unit_price", "sales_amount").join(src, GRAIN, "left")
+    j = fact.select(*GRAIN, *measures).join(src, GRAIN, "left")
     found = F.col("_found").isNotNull()
-    parts = []
-    for measure in ["order_quantity", "unit_price", "sales_amount"]:
-        diff = F.abs(F.col(measure) - F.col(f"_src_{measure}")).cast("decimal(18,4)")
-        parts.append(
-            j.agg(
-                F.count_if(found).cast("bigint").alias("compared_rows"),
-                F.max(F.when(found, diff)).alias("max_abs_difference"),
-                F.count_if(~found).cast("bigint").alias("unmatched_rows"),
-            ).select(F.lit(measure).alias("measure_name"), "compared_rows", "max_abs_difference", "unmatched_rows")
-        )
-    return _union(parts)
+    diff = lambda measure: F.abs(F.col(measure) - F.col(f"_src_{measure}")).cast("decimal(18,4)")
+    totals = j.agg(
+        F.count_if(found).alias("compared_rows"),
+        F.count_if(~found).alias("unmatched_rows"),
+        *[F.max(F.when(found, diff(measure))).alias(measure) for measure in measures],
+    )
+    return _stacked(
+        totals,
+        [
+            {
+                "measure_name": F.lit(measure),
+                "compared_rows": F.col("compared_rows"),
+                "max_abs_difference": F.col(measure),
+                "unmatched_rows": F.col("unmatched_rows"),
+            }
+            for measure in measures
+        ],
+    )
 
 
 def audit_fact_count(fact: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -322,9 +327,8 @@ def audit_reports(
         ("kpi_customers", against("customer_count", "m_customers")),
         ("empty_reports", F.col("_e")),
     ]
-    return _union(
-        [row.select(F.lit(name).alias("check_name"), F.coalesce(expr.cast(dec), F.lit(0).cast(dec)).alias("difference"))
-         for name, expr in checks]
+    return _stacked(
+        row, [{"check_name": F.lit(name), "difference": F.coalesce(expr.cast(dec), F.lit(0).cast(dec))} for name, expr in checks]
     )
 
 

@@ -28,7 +28,8 @@ from velomart.operators.latest import (
     number_snapshots,
     visible_from,
 )
-from velomart.operators.scd import VALID_FROM, VALID_TO, scd2_apply, scd2_backfill
+from velomart.operators.joins import missing_keys
+from velomart.operators.scd import VALID_FROM, VALID_TO, infer_members, scd2_apply, scd2_backfill
 
 PLACEHOLDER_TIME = dt.datetime(1900, 1, 1)
 LATE = "is_late_arriving"
@@ -182,15 +183,13 @@ def placeholders(
     types: dict[str, str],
 ) -> DataFrame:
     """Rows for referenced keys missing from a snapshot: NULL attributes, late flag."""
-    missing = wanted.join(real.select(key, "snapshot_seq"), [key, "snapshot_seq"], "left_anti")
-    return missing.select(
-        key,
-        "snapshot_seq",
-        *[F.lit(None).cast(types[a]).alias(a) for a in attrs],
-        F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz").alias("modified_at"),
-        surrogate_key(namespace, F.col(key), F.lit("inferred")).alias(key_col),
-        F.lit(True).alias(LATE),
-    )
+    fill = {
+        **{a: F.lit(None).cast(types[a]) for a in attrs},
+        "modified_at": F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz"),
+        key_col: surrogate_key(namespace, F.col(key), F.lit("inferred")),
+        LATE: F.lit(True),
+    }
+    return infer_members(real, wanted, [key, "snapshot_seq"], fill)
 
 
 def _types(df: DataFrame) -> dict[str, str]:
@@ -432,10 +431,8 @@ def dim_currency(rates: DataFrame, headers: DataFrame) -> DataFrame:
     first_delivery = F.broadcast(
         snaps.where("snapshot_seq = 1").select("snapshot_seq", F.col("snapshot_ts").alias(VALID_FROM))
     )
-    referenced = headers.select("currency_rate_id").where(F.col("currency_rate_id").isNotNull()).distinct()
     base = headers.sparkSession.range(1).select(F.lit(BASE_CURRENCY_ID).cast("bigint").alias("currency_rate_id"))
-    wanted = referenced.unionByName(base).distinct()
-    missing = wanted.join(rates.select("currency_rate_id").distinct(), "currency_rate_id", "left_anti")
+    missing = missing_keys(headers.select("currency_rate_id").unionByName(base), rates, "currency_rate_id")
     types = _types(real)
     fake = missing.withColumn("snapshot_seq", F.lit(1)).join(first_delivery, "snapshot_seq", "left").select(
         surrogate_key("dim_currency", F.col("currency_rate_id"), F.lit("inferred")).alias("currency_key"),

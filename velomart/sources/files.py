@@ -36,11 +36,6 @@ def clustered(df: DataFrame, by: list[str]) -> DataFrame:
     return df.repartitionByRange(*by).sortWithinPartitions(*by)
 
 
-def write_clustered(df: DataFrame, path: str, by: list[str]) -> None:
-    """Write ``df`` to ``path`` as Parquet, clustered on ``by`` (replacing it)."""
-    clustered(df, by).write.mode("overwrite").parquet(path)
-
-
 def read_json_folder(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Every JSON file under ``path`` (sub-folders included)."""
     reader = spark.read.option("recursiveFileLookup", "true")
