@@ -17,6 +17,24 @@ def test_a_question_is_found_with_its_values_changed(spark):
     assert template_leaks.benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def leaks(spark, items, texts):
+    """Pairs of item and document, both by place in their list."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r["item_id"], r["doc_id"]) for r in template_leaks.benchmark_leaks(docs, benchmark).collect()}
+
+
+def test_short_and_renamed_questions_are_found_at_every_position(spark):
+    items = [
+        "What is the largest planet in our solar system?",
+        "Who painted the Mona Lisa?",
+        "Tom has 5 apples and 3 pears. Tom eats 2 pears. How many pears are left?",
+    ]
+    said = [items[0], items[1], items[2].replace("Tom", "Anna")]
+    texts = [f"{'word ' * before}{text} more words" for text in said for before in range(5)]
+    assert leaks(spark, items, texts) == {(place // 5, place) for place in range(15)}
+
+
 def test_rules_need_their_sentences_in_order(spark):
     said = licences.SENTENCES
     bsd = [said[name].capitalize() for name in ("bsd-grant", "bsd-source", "bsd-binary")]

@@ -1,11 +1,11 @@
 """Benchmark questions found in documents, also when their names and numbers were changed.
 
 Texts become templates: names, numbers and units turn into typed placeholders.
-Windows of a document's template are joined by hash with those of the benchmark.
-Where one agrees, the two templates are laid over each other there and compared
-word by word.  A re-parameterised question puts one new value in place of each
-old one throughout, so placeholders count only if their values map one to one,
-or are equal.
+Every window of a document's template is joined by hash with those of the
+benchmark.  Where one agrees, the two templates are laid over each other there
+and compared word by word.  A re-parameterised question puts one new value in
+place of each old one throughout, so placeholders count only if their values
+map one to one, or are equal.
 """
 
 from __future__ import annotations
@@ -15,16 +15,24 @@ from pyspark.sql import functions as F
 
 from velomart.llm.common import documents, free_name, stored
 
-#: Template words in a window.  A document's windows start STEP words apart, the
-#: benchmark's at every word, so any WINDOW + STEP - 1 shared words share a window.
-WINDOW, STEP = 8, 4
+#: Template words in a window.  Shorter items have one window of their own length.
+WINDOW = 8
 #: Words that must agree in place, or this share of an item that is shorter.
 WORDS, SHARE = 12, 0.7
 #: Benchmark windows that are sent to every task; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
 
-#: A capitalised word within a sentence, and units of measure and money after a number.
-NAME = r"(?<=[\p{Ll}\p{Nd},;] )(\p{Lu}\p{Ll}+)"
+#: Words that open sentences and are no names.
+OPENERS = (
+    "The|An|This|That|These|Those|There|Here|It|Its|He|She|They|We|You|His|Her|Their|Our|Your|My|If|When|While|Where|What|Which|Who|Whom"
+    "|Whose|Why|How|Is|Are|Was|Were|Do|Does|Did|Has|Have|Had|Can|Could|Should|Would|In|On|At|By|For|From|To|Of|With|Without|After|Before"
+    "|During|Under|Over|Between|Each|Every|All|Some|Any|No|Not|One|Two|Three|Then|Now|So|But|And|Or|As|Let|Find|Given|Suppose|Assume"
+    "|Calculate|Compute|Determine|Solve|Explain|Describe|Write|Choose|Select|Name|List"
+    "|Der|Die|Das|Ein|Eine|Wie|Was|Wer|Wo|Wann|Warum|Welche[rs]?|Wenn|Es|Er|Sie|Wir|Im|Am"
+    "|Le|La|Les|Un|Une|Il|Elle|Ils|Elles|Que|Quel(?:le)?s?|Qui|Comment|Combien|Si|Dans|El|Los|Las|Una|Qué|Cuál|Cuántos|Cuántas|Cómo|En"
+)
+#: A capitalised word, wherever it stands, and units of measure and money after a number.
+NAME = rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{OPENERS})(?!\p{{L}}))(\p{{Lu}}\p{{Ll}}+)"
 UNIT = (
     r"(\p{Nd}) ?(%|kg|g|mg|lb|lbs|oz|km|m|cm|mm|mi|miles?|ft|feet|inch|inches|l|ml|litres?|liters?|gallons?|s|sec|seconds?"
     r"|min|minutes?|h|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|degrees?|meters?|metres?|kilometers?|grams?)\b"
@@ -35,17 +43,25 @@ WORD = r"[@~]?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
 def _with_template(texts: DataFrame) -> DataFrame:
     """``texts`` with its ``words`` (names marked @, units ~) and the ``template`` they make."""
     marked = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), NAME, "@$1"), UNIT, "$1 ~$2")
-    slot = lambda word: F.when(word.startswith("@"), "@").when(word.startswith("~"), "~").when(word.between("0", "9~"), "0")
+    slot = lambda word: F.when(word.startswith("@"), "@").when(word.startswith("~"), "%").when(word.between("0", "9~"), "0")
     words = texts.withColumn("words", F.regexp_extract_all(F.lower(marked), F.lit(WORD), F.lit(0))).drop("text")
     return words.withColumn("template", F.transform("words", lambda word: F.coalesce(slot(word), word)))
 
 
-def _windows(templates: DataFrame, step: int, place: str) -> DataFrame:
-    """A hash for each window that starts ``step`` words after the last, with its ``place``."""
-    starts = F.sequence(F.lit(0), F.size("template") - WINDOW, F.lit(step))
-    hashed = F.transform(starts, lambda at: F.struct(at.alias(place), F.xxhash64(F.slice("template", at + 1, WINDOW)).alias("window")))
-    long_enough = templates.where(F.size("template") >= WINDOW)
-    return long_enough.select(long_enough.columns[0], F.inline(hashed))
+def _windows(templates: DataFrame, lengths: list[Column], place: str) -> DataFrame:
+    """A hash for each run of ``lengths`` words, with its ``place``.
+
+    A run of placeholders alone is hashed by its values, as it agrees with any
+    table of numbers.  Placeholders sort up to @, ordinary words after it.
+    """
+
+    def hashed(length: Column) -> Column:
+        starts = F.slice(F.sequence(F.lit(0), F.size("template")), F.lit(1), F.greatest(F.size("template") - length + 1, F.lit(0)))
+        run = lambda array, at: F.slice(array, at + 1, length)
+        telling = lambda at: F.when(F.array_max(run("template", at)) > "@", run("template", at)).otherwise(run("words", at))
+        return F.transform(starts, lambda at: F.struct(at.alias(place), F.xxhash64(telling(at)).alias("window")))
+
+    return templates.select(templates.columns[0], F.inline(F.concat(*map(hashed, lengths))))
 
 
 def _agreement() -> list[Column]:
@@ -55,7 +71,7 @@ def _agreement() -> list[Column]:
         F.sequence(F.lit(0), F.size("item_template") - 1),
         lambda i: F.get("item_template", i) == F.when(i + F.col("shift") >= 0, there("template", i)),
     )
-    slots = F.filter("same", lambda i: F.get("item_template", i).isin("@", "~", "0"))
+    slots = F.filter("same", lambda i: F.get("item_template", i).isin("@", "%", "0"))
     pairs = F.transform("slots", lambda i: F.struct(F.get("item_words", i).alias("old"), there("words", i).alias("new")))
     one_to_one = (F.size(F.array_distinct("pairs")) == F.size(F.array_distinct("pairs.old"))) & (
         F.size(F.array_distinct("pairs")) == F.size(F.array_distinct("pairs.new"))
@@ -69,14 +85,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``.  A pair comes once, where most words agree.  Null and empty texts
-    match nothing, nor does an item of under ``WINDOW`` words.  A document with
-    a null ``doc_id`` is judged like any other.  Repeated rows give one result.
+    match nothing.  A document with a null ``doc_id`` is judged like any other.
+    Repeated rows give one result.
     """
     items = stored(_with_template(benchmark.select("item_id", "text")).distinct(), "benchmark-templates")
-    wanted = _windows(items.select("item_id", "template"), 1, "item_place").distinct()
+    items = items.where(F.size("template") > 0)
+    wanted = _windows(items, [F.least(F.size("template"), F.lit(WINDOW))], "item_place").distinct()
     wanted = stored(wanted, "benchmark-windows")
+    short = items.select(F.size("template").alias("length")).where(F.col("length") < WINDOW).distinct().collect()
+    lengths = [F.lit(WINDOW), *(F.lit(row["length"]) for row in short)]
     small = wanted.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-    found = _windows(_with_template(docs.select("doc_id", "text")).select("doc_id", "template"), STEP, "place")
+    found = _windows(_with_template(docs.select("doc_id", "text")), lengths, "place")
     found = found.join(F.broadcast(wanted) if small else wanted, "window")
     places = stored(found.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct(), "candidates")
     hits = places.select(F.col("doc_id").alias("_doc_id"), "item_id", "shift")
