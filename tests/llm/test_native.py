@@ -35,6 +35,16 @@ def test_short_and_renamed_questions_are_found_at_every_position(spark):
     assert leaks(spark, items, texts) == {(place // 5, place) for place in range(15)}
 
 
+def test_numbers_and_stock_phrases_alone_are_no_leak(spark):
+    numbers = "Find the median of 3, 7, 8, 5, 12, 14, 21, 13, 18, 2, 9"
+    phrase = "please read the following text with care and then"
+    long_item = f"{phrase} say why a red fox by the old mill ran from the small dog that the miller had kept in his barn since the flood"
+    scattered = f"{phrase} tell us how a blue bird on the new roof flew over the large cat which the baker has seen near his shop before the storm"
+    prices = "Prices of 31, 45, 52, 67, 71, 88, 93, 104, 115, 126, 137, 148"
+    changed = "Find the median of 4, 6, 1, 15, 22, 34, 41, 53, 68, 72, 99"
+    assert leaks(spark, [numbers, long_item], [prices, scattered, numbers, changed, long_item]) == {(0, 2), (0, 3), (1, 4)}
+
+
 def test_rules_need_their_sentences_in_order(spark):
     said = licences.SENTENCES
     bsd = [said[name].capitalize() for name in ("bsd-grant", "bsd-source", "bsd-binary")]

@@ -5,7 +5,8 @@ Every window of a document's template is joined by hash with those of the
 benchmark.  Where one agrees, the two templates are laid over each other there
 and compared word by word.  A re-parameterised question puts one new value in
 place of each old one throughout, so placeholders count only if their values
-map one to one, or are equal.
+map one to one, or are equal.  Any two lists of numbers do that, so ordinary
+words must agree as well.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from velomart.llm.common import documents, free_name, stored
 
 #: Template words in a window.  Shorter items have one window of their own length.
 WINDOW = 8
-#: Words that must agree in place, or this share of an item that is shorter.
+#: Words that must agree in one stretch, or this share of an item that is shorter.
 WORDS, SHARE = 12, 0.7
+#: Ordinary words that must agree where values were changed.
+ORDINARY = 3
 #: Benchmark windows that are sent to every task; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
 
@@ -64,20 +67,57 @@ def _windows(templates: DataFrame, lengths: list[Column], place: str) -> DataFra
     return templates.select(templates.columns[0], F.inline(F.concat(*map(hashed, lengths))))
 
 
-def _agreement() -> list[Column]:
-    """Words that agree in place, and whether placeholder values map one to one."""
-    there = lambda array, i: F.get(F.col(array), i + F.col("shift"))
-    same = F.filter(
-        F.sequence(F.lit(0), F.size("item_template") - 1),
-        lambda i: F.get("item_template", i) == F.when(i + F.col("shift") >= 0, there("template", i)),
+def _laid_over() -> Column:
+    """Each word of the item beside the document's word at its place."""
+    there = lambda array, i: F.when(i + F.col("shift") >= 0, F.get(F.col(array), i + F.col("shift")))
+    return F.transform(
+        "item_template",
+        lambda kind, i: F.struct(
+            i.alias("at"),
+            (kind <= "@").alias("slot"),
+            (kind == "0").alias("number"),
+            F.coalesce(kind == there("template", i), F.lit(False)).alias("same"),
+            F.get("item_words", i).alias("old"),
+            there("words", i).alias("new"),
+        ),
     )
-    slots = F.filter("same", lambda i: F.get("item_template", i).isin("@", "%", "0"))
-    pairs = F.transform("slots", lambda i: F.struct(F.get("item_words", i).alias("old"), there("words", i).alias("new")))
-    one_to_one = (F.size(F.array_distinct("pairs")) == F.size(F.array_distinct("pairs.old"))) & (
-        F.size(F.array_distinct("pairs")) == F.size(F.array_distinct("pairs.new"))
+
+
+def _stretch() -> Column:
+    """``first`` and ``last`` place of the stretch that agrees best: the most words, with at least ``SHARE`` of them the same."""
+    gain = lambda word: F.when(word["same"], 1 - SHARE).otherwise(-SHARE)
+    state = lambda total, start, best, first, last: F.struct(
+        total.alias("total"), start.alias("start"), best.alias("best"), first.alias("first"), last.alias("last")
     )
-    unequal = F.size(F.filter("pairs", lambda pair: pair["old"] != pair["new"]))
-    return [same, slots, pairs, one_to_one, unequal]
+
+    def extended(so_far: Column, word: Column) -> Column:
+        fresh = so_far["total"] <= 0
+        total, start = F.when(fresh, gain(word)).otherwise(so_far["total"] + gain(word)), F.when(fresh, word["at"]).otherwise(so_far["start"])
+        better = total > so_far["best"]
+        pick = lambda new, name: F.when(better, new).otherwise(so_far[name])
+        return state(total, start, pick(total, "best"), pick(start, "first"), pick(word["at"], "last"))
+
+    zero, none = F.lit(0.0), F.lit(0)
+    return F.aggregate("laid", state(zero, none, zero, none, none), extended)
+
+
+def _with_agreement(both: DataFrame) -> DataFrame:
+    """``agree`` (words that agree), ``changed`` (values that differ) and whether that makes a ``leak``."""
+    count = lambda array, test: F.size(F.filter(array, test))
+    both = both.withColumn("laid", _laid_over()).withColumn("stretch", _stretch())
+    both = both.withColumn("inside", F.filter("laid", lambda word: word["at"].between(F.col("stretch.first"), F.col("stretch.last"))))
+    both = both.withColumn("pairs", F.transform(F.filter("inside", lambda w: w["same"] & w["slot"]), lambda w: F.struct(w["old"], w["new"])))
+    kinds = F.size(F.array_distinct("pairs"))
+    one_to_one = (kinds == F.size(F.array_distinct("pairs.old"))) & (kinds == F.size(F.array_distinct("pairs.new")))
+    both = both.withColumn("changed", count("pairs", lambda pair: pair["old"] != pair["new"]))
+    both = both.withColumn("agree", count("inside", lambda w: w["same"]) - F.when(one_to_one, 0).otherwise(F.col("changed")))
+    # An equal name says as much as an ordinary word; an equal number may be chance.
+    ordinary = count("inside", lambda w: w["same"] & ~w["number"] & (w["old"] == w["new"]))
+    wanted = F.greatest(F.lit(ORDINARY), F.ceil(F.least(F.lit(WINDOW), count("laid", lambda w: ~w["slot"])) * SHARE))
+    in_proportion = count("inside", lambda w: w["same"] & ~w["slot"]) >= count("inside", lambda w: ~w["slot"]) * SHARE
+    enough = F.col("agree") >= F.least(F.lit(WORDS), F.ceil(F.size("laid") * SHARE))
+    copied = F.forall("laid", lambda w: w["same"] & (w["old"] == w["new"]))
+    return both.withColumn("leak", copied | (enough & (ordinary >= wanted) & in_proportion))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -104,12 +144,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = _with_template(texts.join(hits.select("_doc_id").distinct(), F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_semi"))
     renamed = items.select("item_id", F.col("words").alias("item_words"), F.col("template").alias("item_template"))
     both = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).join(renamed, "item_id")
-    same, slots, pairs, one_to_one, unequal = _agreement()
-    both = both.withColumn("same", same).withColumn("slots", slots).withColumn("pairs", pairs)
-    both = both.withColumn("changed", unequal).withColumn("agree", F.size("same") - F.when(one_to_one, 0).otherwise(F.col("changed")))
-    enough = F.col("agree") >= F.least(F.lit(WORDS), F.ceil(F.size("item_template") * SHARE))
+    both = _with_agreement(both).where("leak")
     best = F.max(F.struct(F.col("agree").alias("same_words"), F.size("item_template").alias("item_words"), F.col("changed").alias("changed_values")))
-    return both.where(enough).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    return both.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:
