@@ -78,3 +78,15 @@ def test_replies_follow_what_they_quote(spark):
         (1, 1, 0, "Hello all\nhow are you"), (2, 1, 1, "fine"), (3, 1, 2, "good to hear"), (4, 1, 2, "why?"),
         (5, 5, 0, ""), (6, 6, 0, "hm"), (7, 1, 3, "yes"),
     }
+
+
+def parents(spark, texts):
+    """The parent of each message, numbered from 1."""
+    rows = spark.createDataFrame(list(enumerate(texts, 1)), "message_id long, text string")
+    return {r["message_id"]: r["parent_id"] for r in quotations.reply_links(rows).collect()}
+
+
+def test_replies_to_repeated_words_stay_in_their_conversation(spark):
+    texts = ["Red or blue?", "> Red or blue?\nThanks", "Tea or milk?", "> Tea or milk?\nThanks", "> Tea or milk?\nNeither"]
+    texts += ["> > Red or blue?\n> Thanks\nSure", "> Thanks\nFine", "> > > Red or blue?\n> > Thanks\n> Sure\nBye", "> > Thanks\n> Sure\nOh"]
+    assert parents(spark, texts) == {1: None, 2: 1, 3: None, 4: 3, 5: 3, 6: 2, 7: 4, 8: 6, 9: 6}

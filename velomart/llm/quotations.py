@@ -1,15 +1,16 @@
 """Conversations rebuilt from messages that quote each other.
 
 Mail and forum replies carry what they answer as quoted lines, one ``>`` for
-each level.  A message's quotation, one level removed, is looked up by hash
-among the messages: first as a whole, deeper levels included, then only the
-words of the message it answers.  The links make trees, and each message gets
-its conversation and its place in reply order, without the quotes.
+each level.  The passages compared are a message's own words, alone and with
+the deeper levels it quotes.  Each quoted passage is looked up by hash for
+the latest message before the reply that has it, and of the messages found, the
+one that shares most passages is answered.  The links make trees, and each
+message gets its conversation and its place in reply order, without the quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velomart.llm.common import stored
@@ -18,45 +19,77 @@ from velomart.llm.common import stored
 MARKS = r"^(?:\s?>)+"
 ATTRIBUTION = r"(?i)^\s*(?:on\b.{0,200}\bwrote|.{0,80}\bschrieb|le\b.{0,200}\ba écrit|.{0,200}\bescribió)\s*:\s*$"
 
+#: Spans of time by which the uses of one passage are spread over tasks.
+SPANS = 200
+#: Share of a quotation's passages that the answered message must have.  Lines and sentences overlap, and either may be cut.
+SHARE = 0.25
 
-def _normalised(lines: Column) -> Column:
-    """The lines' words in lower case, single spaces between; null without a word."""
-    text = F.trim(F.regexp_replace(F.lower(F.array_join(lines, " ")), r"\s+", " "))
-    return F.when(text != "", text)
+
+def _normalised(text: Column) -> Column:
+    """Words in lower case, single spaces between."""
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
 def _level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"\s", ""))
 
 
+def _at_level(level: Column) -> Column:
+    """The lines of one level; where others stand between them, a blank line."""
+    return F.array_join(F.transform("lines", lambda line: F.when(line["level"] == level, line["words"]).otherwise("")), "\n")
+
+
+def _passages(outer: int) -> Column:
+    """Hashes of the passages at level ``outer``, and of all of it with each number of deeper levels."""
+    text = _at_level(F.lit(outer))
+    parts = F.array(text)
+    parts = F.array_distinct(F.filter(F.transform(parts, _normalised), lambda part: part != ""))
+    levels = F.array_sort(F.array_distinct(F.filter("lines", lambda line: (line["level"] >= outer) & (F.trim(line["words"]) != ""))["level"]))
+    nested = F.transform(levels, lambda level: F.concat_ws(" ", (level - outer).cast("string"), _normalised(_at_level(level))))
+    more = F.slice(F.sequence(F.lit(1), F.size(nested) + 1), F.lit(2), F.greatest(F.size(nested) - 1, F.lit(0)))
+    return F.concat(F.transform(parts, lambda part: F.xxhash64(part)), F.transform(more, lambda n: F.xxhash64(F.slice(nested, F.lit(1), n))))
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Own text, and hashes of the message and of what it quotes."""
+    """Own text, its time span, and the passages that the message has and quotes."""
+    bounds = [row[0] for row in messages.select("message_id").orderBy(F.xxhash64("message_id")).limit(SPANS).collect()]
+    span = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound <= F.col("message_id"))) if bounds else F.lit(0)
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), lambda line: ~F.regexp_replace(line, MARKS, "").rlike(ATTRIBUTION))
     levels = F.transform(lines, lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, MARKS + r"\s?", "").alias("words")))
-    parsed = messages.select("message_id", levels.alias("lines"))
-    at = lambda test: F.filter("lines", lambda line: test(line["level"]))
-    # A line's level is part of what is compared, so that a quotation equals only the same nesting.
-    nested = lambda lines, out: _normalised(F.transform(lines, lambda line: F.concat(F.repeat(F.lit("> "), line["level"] - out), line["words"])))
-    return parsed.select(
-        "message_id",
-        F.array_join(at(lambda level: level == 0)["words"], "\n").alias("own"),
-        F.sha2(nested(F.col("lines"), 0), 256).alias("whole_key"),
-        F.sha2(_normalised(at(lambda level: level == 0)["words"]), 256).alias("own_key"),
-        F.sha2(nested(at(lambda level: level > 0), 1), 256).alias("quoted_whole_key"),
-        F.sha2(_normalised(at(lambda level: level == 1)["words"]), 256).alias("quoted_own_key"),
-    )
+    own = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["words"], "\n")
+    parsed = messages.select("message_id", span.alias("span"), levels.alias("lines"))
+    return parsed.select("message_id", "span", own.alias("own"), _passages(0).alias("said"), _passages(1).alias("quoted"))
+
+
+def _latest_before(parsed: DataFrame) -> DataFrame:
+    """``message_id`` and ``origin``: for each passage it quotes, the latest earlier message that has it."""
+    said = parsed.select("message_id", "span", F.explode("said").alias("passage"))
+    quoted = parsed.select("message_id", "span", F.explode("quoted").alias("passage"))
+    uses = said.withColumn("origin", F.col("message_id")).unionByName(quoted.withColumn("origin", F.lit(None)))
+    # A message's quotations come before its own words, so that it never answers itself.
+    so_far = Window.partitionBy("passage", "span").orderBy("message_id", F.col("origin").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    found = uses.withColumn("latest", F.max("origin").over(so_far)).where("origin is null").drop("origin")
+    found = stored(found, "quoted-passages")
+    # The rest look in earlier spans, where one message for each span is enough.
+    rest = found.where("latest is null").drop("latest")
+    last = said.groupBy("passage", F.col("span").alias("earlier")).agg(F.max("message_id").alias("last"))
+    wanted = rest.select("passage", "span").distinct()
+    before = wanted.join(last, "passage").where("earlier < span").groupBy("passage", "span").agg(F.max("last").alias("origin"))
+    near = found.where("latest is not null").select("message_id", F.col("latest").alias("origin"))
+    return near.union(rest.join(before, ["passage", "span"]).select("message_id", "origin")).distinct()
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """``message_id``, ``parent_id`` (the message it answers, or null) and ``text`` without quotes.
 
-    Of equal messages the one with the smallest id counts as the original.
+    Of messages that share equally many passages the latest before the reply is answered.
     """
     parsed = stored(_parsed(messages), "messages")
-    origin = lambda key, name: parsed.where(f"{key} is not null").groupBy(F.col(key).alias(f"quoted_{key}")).agg(F.min("message_id").alias(name))
-    linked = parsed.join(origin("whole_key", "by_whole"), "quoted_whole_key", "left").join(origin("own_key", "by_own"), "quoted_own_key", "left")
-    parent = F.coalesce("by_whole", "by_own")
-    return linked.select("message_id", F.when(parent < F.col("message_id"), parent).alias("parent_id"), F.trim("own").alias("text"))
+    pairs = _latest_before(parsed).join(parsed.select("message_id", "quoted"), "message_id")
+    pairs = pairs.join(parsed.select(F.col("message_id").alias("origin"), "said"), "origin")
+    pairs = pairs.withColumn("shared", F.size(F.array_intersect("quoted", "said"))).where(F.col("shared") >= SHARE * F.size("quoted"))
+    parents = pairs.groupBy("message_id").agg(F.max(F.struct("shared", "origin"))["origin"].alias("parent_id"))
+    return parsed.join(parents, "message_id", "left").select("message_id", "parent_id", F.trim("own").alias("text"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
