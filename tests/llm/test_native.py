@@ -90,3 +90,10 @@ def test_replies_to_repeated_words_stay_in_their_conversation(spark):
     texts = ["Red or blue?", "> Red or blue?\nThanks", "Tea or milk?", "> Tea or milk?\nThanks", "> Tea or milk?\nNeither"]
     texts += ["> > Red or blue?\n> Thanks\nSure", "> Thanks\nFine", "> > > Red or blue?\n> > Thanks\n> Sure\nBye", "> > Thanks\n> Sure\nOh"]
     assert parents(spark, texts) == {1: None, 2: 1, 3: None, 4: 3, 5: 3, 6: 2, 7: 4, 8: 6, 9: 6}
+
+
+def test_parts_of_a_message_can_be_quoted(spark):
+    first = "Hi all,\n\nThe bridge is closed. We take\nthe ferry at nine.\n\nWho brings the bread?"
+    texts = [first, "> Who brings the bread?\nI do", "> The bridge is closed.\nOh\n> Who brings the bread?\nNot me", "> the ferry at nine.\nToo early"]
+    texts += ["> Hi all,\n> nobody wrote this line\n> nor did anyone write that one\n> and here is a third\n> and a fourth of them\nhm"]
+    assert parents(spark, texts) == {1: None, 2: 1, 3: 1, 4: 1, 5: None}

@@ -1,8 +1,9 @@
 """Conversations rebuilt from messages that quote each other.
 
 Mail and forum replies carry what they answer as quoted lines, one ``>`` for
-each level.  The passages compared are a message's own words, alone and with
-the deeper levels it quotes.  Each quoted passage is looked up by hash for
+each level.  Replies often quote only a part, so quotations and originals are
+cut into passages: the whole, paragraphs, lines and sentences, and the whole
+with the deeper levels it quotes.  Each quoted passage is looked up by hash for
 the latest message before the reply that has it, and of the messages found, the
 one that shares most passages is answered.  The links make trees, and each
 message gets its conversation and its place in reply order, without the quotes.
@@ -42,7 +43,7 @@ def _at_level(level: Column) -> Column:
 def _passages(outer: int) -> Column:
     """Hashes of the passages at level ``outer``, and of all of it with each number of deeper levels."""
     text = _at_level(F.lit(outer))
-    parts = F.array(text)
+    parts = F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, r"\n"), F.split(text, r"(?<=[.!?])\s+|\n\s*\n"))
     parts = F.array_distinct(F.filter(F.transform(parts, _normalised), lambda part: part != ""))
     levels = F.array_sort(F.array_distinct(F.filter("lines", lambda line: (line["level"] >= outer) & (F.trim(line["words"]) != ""))["level"]))
     nested = F.transform(levels, lambda level: F.concat_ws(" ", (level - outer).cast("string"), _normalised(_at_level(level))))
