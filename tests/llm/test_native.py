@@ -1,5 +1,7 @@
 """Leaks, licences and quotations.  All messages and questions are made up for the tests."""
 
+import textwrap
+
 from velomart.llm import licences, quotations, template_leaks
 
 ITEM = "Yesterday Anna bought 12 apples for 3 dollars and then Anna gave 5 of the 12 apples to her friend Peter in Berlin"
@@ -97,3 +99,58 @@ def test_parts_of_a_message_can_be_quoted(spark):
     texts = [first, "> Who brings the bread?\nI do", "> The bridge is closed.\nOh\n> Who brings the bread?\nNot me", "> the ferry at nine.\nToo early"]
     texts += ["> Hi all,\n> nobody wrote this line\n> nor did anyone write that one\n> and here is a third\n> and a fourth of them\nhm"]
     assert parents(spark, texts) == {1: None, 2: 1, 3: 1, 4: 1, 5: None}
+
+
+FREE = (
+    "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
+    " the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+)
+BSD = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the"
+    " documentation and/or other materials provided with the distribution.",
+]
+#: Notices as their licences publish them, by paragraph.
+NOTICES = {
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this"
+        " file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ],
+    "MIT": [
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the'
+        ' "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,'
+        " distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to"
+        " the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF'
+        " MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the"
+        " above copyright notice and this permission notice appear in all copies."
+    ],
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    ],
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": [
+        *BSD,
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this"
+        " software without specific prior written permission.",
+    ],
+    "GPL-2.0-or-later": [FREE.format(";", ";", 2)],
+    "GPL-3.0-or-later": [FREE.format(":", ",", 3)],
+    "CC-BY-4.0": ["This work is licensed under CC BY 4.0. To view a copy of this license, visit https://creativecommons.org/licenses/by/4.0/"],
+    "CC-BY-ND-4.0": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+}
+
+
+def test_published_notices_are_recognised_plain_and_as_comments(spark):
+    rows = []
+    for name, paragraphs in NOTICES.items():
+        lines = "\n\n".join(textwrap.fill(paragraph, 70) for paragraph in paragraphs).split("\n")
+        rows += [(f"{name} {mark}", "\n".join(mark + line for line in lines) + "\n\ncode()") for mark in ("", "// ", "# ", " * ", "-- ")]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r["doc_id"]: r["licences"] for r in found} == {doc_id: [doc_id.split(" ")[0]] for doc_id, _ in rows}

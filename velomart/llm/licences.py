@@ -40,6 +40,10 @@ SENTENCES = {
         "permission to use copy modify and/or distribute this software for any purpose with or without fee is hereby granted provided that"
         " the above copyright notice and this permission notice appear in all copies"
     ),
+    "isc-grant-and": (
+        "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that"
+        " the above copyright notice and this permission notice appear in all copies"
+    ),
     "bsd-grant": (
         "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions"
         " are met"
@@ -67,14 +71,26 @@ SENTENCES = {
         "you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software"
         " foundation either version 3 of the license or at your option any later version"
     ),
+    "gpl-terms": (
+        "you can redistribute it and/or modify it under the terms of the gnu general public license as published by the free software"
+        " foundation"
+    ),
+    "gpl-2-or-later": "either version 2 of the license or at your option any later version",
+    "gpl-3-or-later": "either version 3 of the license or at your option any later version",
+    "mpl-2-notice-published": "this source code form is subject to the terms of the mozilla public license v. 2.0",
     "mpl-2-notice": "this source code form is subject to the terms of the mozilla public license v 2.0",
     "cc-by-4-notice": "licensed under cc by 4.0",
     "cc-by-sa-4-notice": "licensed under cc by-sa 4.0",
     "cc-by-nc-4-notice": "licensed under cc by-nc 4.0",
     "cc-by-nd-4-notice": "licensed under cc by-nd 4.0",
+    "cc-by-4-short": "this work is licensed under cc by 4.0",
+    "cc-by-sa-4-short": "this work is licensed under cc by-sa 4.0",
+    "cc-by-nc-4-short": "this work is licensed under cc by-nc 4.0",
+    "cc-by-nd-4-short": "this work is licensed under cc by-nd 4.0",
     "cc-by-4-work": "this work is licensed under a creative commons attribution 4.0 international license",
     "cc-by-sa-4-work": "this work is licensed under a creative commons attribution-sharealike 4.0 international license",
     "cc-by-nc-4-work": "this work is licensed under a creative commons attribution-noncommercial 4.0 international license",
+    "cc-by-nd-4-work": "this work is licensed under a creative commons attribution-noderivatives 4.0 international license",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
@@ -87,6 +103,7 @@ RULES = [
     ("MIT", ["mit-notice-project"]),
     ("MIT", ["mit-grant", "mit-keep-notice", "mit-as-is"]),
     ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
@@ -94,7 +111,10 @@ RULES = [
     ("GPL-2.0-only", ["gpl-2-notice-licensed"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-2-terms"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-3-terms"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "gpl-2-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl-terms", "gpl-3-or-later"]),
     ("MPL-2.0", ["mpl-2-notice"]),
+    ("MPL-2.0", ["mpl-2-notice-published"]),
     ("CC-BY-4.0", ["cc-by-4-notice"]),
     ("CC-BY-4.0", ["cc-by-4-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-notice"]),
@@ -102,19 +122,27 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-4-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-work"]),
     ("CC-BY-ND-4.0", ["cc-by-nd-4-notice"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-4-work"]),
+    ("CC-BY-4.0", ["cc-by-4-short"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-4-short"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-4-short"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-4-short"]),
     ("Unlicense", ["unlicense"]),
 ]
 #: The longer rule of a pair applies alone.
 INSTEAD_OF = {"BSD-3-Clause": "BSD-2-Clause"}
 
-#: A sentence ends at its mark, at a blank line, or before a line that opens as licence sentences do.
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=[\s*#/-]*(?:Licensed|Released|This|Permission|Redistribution|Neither|Unless|You|The|Copyright)\b)"
+#: Comment marks at the start of a line, and those that close a comment at its end.
+COMMENT = r"(?m)^[ \t]*(?://+|--+|/\*+|\*+/?|#+|;+|%+|<!--)[ \t]*|(?:\*/|-->)[ \t]*$"
+#: A sentence ends at its mark, but not after the "v." of a version, at a blank line, or before a line that opens as licence sentences do.
+SENTENCE_END = r"(?<=[.!?;:])(?!(?<=\b[vV]\.)\s+\d)\s+|\n\s*\n|\n(?=[\s*#/-]*(?:Licensed|Released|This|Permission|Redistribution|Neither|Unless|You|The|Copyright)\b)"
 
 
 def _normalised(sentence: Column) -> Column:
     """Lower case, single spaces, no list marks, quotes, brackets or closing marks."""
     plain = F.regexp_replace(F.lower(sentence), r"[\"'“”‘’()*#,]|^\s*(?:[-/•]+|\d+[.)])\s|[.!?;:]+\s*$", " ")
-    return F.trim(F.regexp_replace(plain, r"\s+", " "))
+    # Lines may be wrapped after a hyphen within a word.
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"(?<=\p{L})-\s+", "-"), r"\s+", " "))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -125,7 +153,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """
     known = docs.sparkSession.createDataFrame([(text, name) for name, text in SENTENCES.items()], "sentence string, name string")
     longest = 2 * max(map(len, SENTENCES.values()))
-    parts = docs.select("doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("place", "part"))
+    parts = docs.select("doc_id", F.posexplode(F.split(F.regexp_replace("text", COMMENT, ""), SENTENCE_END)).alias("place", "part"))
     # Known sentences are of bounded length and say one of these words.
     parts = parts.where((F.length("part") <= longest) & F.col("part").rlike(r"(?i)licen[sc]e|permi|distribut|copyright|warrant|software"))
     found = parts.select("doc_id", "place", _normalised(F.col("part")).alias("sentence")).join(F.broadcast(known), "sentence")
