@@ -11,9 +11,9 @@ from velomart.session import new_run_folder
 BATCH_ROWS = 500
 
 
-def prepare(spark: SparkSession) -> None:
+def prepare(spark: SparkSession, batch_rows: int = BATCH_ROWS) -> None:
     """Session settings for long texts: short Arrow batches, and no shuffle files kept after a step."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
@@ -23,7 +23,7 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
     Later steps start from the files, so a lost executor costs no recomputation
@@ -32,6 +32,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     prepare(df.sparkSession)
     path = f"{new_run_folder(df.sparkSession, 'llm')}/{purpose}"
     df.write.parquet(path)
+    prepare(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
