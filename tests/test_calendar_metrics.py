@@ -20,6 +20,17 @@ def test_calendar_span_and_attributes(spark):
     assert cal[dt.date(2024, 1, 7)].day_of_week == 1
 
 
+def test_calendar_grows_by_the_missing_days(spark):
+    rows = [(dt.datetime(2023, 12, 30), 1), (dt.datetime(2024, 1, 2), 1), (dt.datetime(2024, 1, 5), 2), (dt.datetime(2023, 12, 1), 3), (None, 4)]
+    df = spark.createDataFrame(rows, "d timestamp_ntz, run int")
+    known = None
+    for run in range(1, 5):
+        known = calendar(df.where(df.run == run), ["d"], 2, known)
+        whole = calendar(df.where(df.run <= run), ["d"], 2)
+        assert sorted(known.collect()) == sorted(whole.collect())
+    assert calendar(df.where("d is null"), ["d"], 2).count() == 0
+
+
 def _lines(spark):
     rows = [
         (1, 10, "Bikes", "A", 1, Decimal("10.0000"), Decimal("9.0000"), Decimal("1.000000")),

@@ -1,6 +1,6 @@
 """Schema-agnostic DataFrame operators: each takes column names as parameters."""
 
-from velomart.operators.calendar import calendar, date_bounds
+from velomart.operators.calendar import calendar, covered_days
 from velomart.operators.conform import Field, conform_columns
 from velomart.operators.joins import lookup, missing_keys, point_in_time_join
 from velomart.operators.latest import (
@@ -36,7 +36,7 @@ __all__ = [
     "carry_forward",
     "conform_columns",
     "count_duplicate_keys",
-    "date_bounds",
+    "covered_days",
     "duplicate_keys",
     "expect_drop",
     "expect_metrics",

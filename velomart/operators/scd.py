@@ -116,26 +116,21 @@ def scd2_apply(
     in_snap = F.col(f"s.{keys[0]}").isNotNull()
     same = in_open & in_snap & _same(tracked, "o", "s")
 
-    # Unchanged: keep the interval, take the snapshot's untracked values.
-    kept = joined.where(same).select(
-        *[F.col(f"o.{c}").alias(c) for c in keys + tracked],
-        *[F.col(f"s.{c}").alias(c) for c in untracked],
-        F.col(f"o.{VALID_FROM}").alias(VALID_FROM),
-        F.col(f"o.{VALID_TO}").alias(VALID_TO),
+    def version(side: str, values: str, start: Column, end: Column) -> Column:
+        own = [F.col(f"{side}.{c}").alias(c) for c in keys + tracked]
+        return F.struct(*own, *[F.col(f"{values}.{c}").alias(c) for c in untracked], start.alias(VALID_FROM), end.alias(VALID_TO))
+
+    never, since = F.lit(None).cast("timestamp_ntz"), F.col(f"o.{VALID_FROM}")
+    versions = F.array(
+        # Unchanged: keep the interval, take the snapshot's untracked values.
+        F.when(same, version("o", "s", since, never)),
+        # Changed or absent: close the open version.
+        F.when(in_open & ~same, version("o", "o", since, ts)),
+        # Changed or new: open a version.
+        F.when(in_snap & ~same, version("s", "s", ts, never)),
     )
-    # Changed or absent: close the open version.
-    ended = joined.where(in_open & ~same).select(
-        *[F.col(f"o.{c}").alias(c) for c in cols],
-        F.col(f"o.{VALID_FROM}").alias(VALID_FROM),
-        ts.alias(VALID_TO),
-    )
-    # Changed or new: open a version.
-    opened = joined.where(in_snap & ~same).select(
-        *[F.col(f"s.{c}").alias(c) for c in cols],
-        ts.alias(VALID_FROM),
-        F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
-    )
-    return closed.select(*cols, VALID_FROM, VALID_TO).unionByName(kept).unionByName(ended).unionByName(opened)
+    applied = joined.select(F.inline(F.array_compact(versions)))
+    return closed.select(*cols, VALID_FROM, VALID_TO).unionByName(applied)
 
 
 def scd1_apply(current: DataFrame | None, snapshot: DataFrame, keys: list[str], complete: bool = True) -> DataFrame:

@@ -410,10 +410,18 @@ MODEL_SOURCES = [
 ]
 
 
-def typed(raw: DataFrame, source: str, strict: bool = False) -> DataFrame:
-    """Typed and renamed columns of ``source``, before any rule."""
+#: What stored rows carry beside a source's own columns: when they were landed and when cleansed.
+STAMPS = ["ingested_at", "processed_at"]
+
+
+def typed(raw: DataFrame, source: str, strict: bool = False, stamped: bool = False) -> DataFrame:
+    """Typed and renamed columns of ``source``, before any rule.
+
+    With ``stamped``, landed rows keep their ingestion time.
+    """
     spec = SPECS[source]
-    df = conform_columns(raw, spec.fields, strict=strict)
+    landed = [Field("ingested_at", "ingested_at", "keep")] if stamped and "ingested_at" in raw.columns else []
+    df = conform_columns(raw, [*spec.fields, *landed], strict=strict)
     for step in spec.derive:
         df = step(df)
     return df
@@ -434,6 +442,7 @@ def rule_metrics(raw: DataFrame, source: str) -> DataFrame:
     return expect_metrics(typed(raw, source), SPECS[source].rules, source)
 
 
-def stamp_processing(df: DataFrame) -> DataFrame:
-    """Add the processing time recorded with every stored cleansed row."""
-    return df.withColumn("processed_at", F.current_timestamp().cast("timestamp_ntz"))
+def stored_form(raw: DataFrame, source: str) -> DataFrame:
+    """Cleansed rows as they are stored, with their ingestion time (if landed) and processing time."""
+    rows = expect_drop(typed(raw, source, stamped=True), SPECS[source].rules)
+    return rows.withColumn("processed_at", F.current_timestamp().cast("timestamp_ntz"))

@@ -466,14 +466,26 @@ def dim_promotion(offers: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- date
 
 
-def dim_date(headers: DataFrame) -> DataFrame:
-    """Calendar over every order, due and ship date of the headers, padded a year."""
-    return calendar(headers, ["order_date", "due_date", "ship_date"], pad_days=365)
+def dim_date(headers: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Calendar over every order, due and ship date, padded a year; ``known`` covers earlier headers."""
+    return calendar(headers, ["order_date", "due_date", "ship_date"], pad_days=365, known=known)
 
 
 # --------------------------------------------------------------------------- one snapshot at a time
 
 
+def apply_territory_snapshot(history: DataFrame | None, staged_snapshot: DataFrame, snapshot_ts) -> DataFrame:
+    """Apply one staged territory snapshot (see :func:`stage_territory`) to a stored history."""
+    return scd2_apply(
+        history,
+        staged_snapshot,
+        ["territory_id"],
+        [*TERRITORY_ATTRS, "modified_at"],
+        ["sales_territory_key", LATE],
+        snapshot_ts,
+    ).select(*TERRITORY_COLUMNS)
+
+
 def apply_product_snapshot(history: DataFrame | None, staged_snapshot: DataFrame, snapshot_ts) -> DataFrame:
     """Apply one staged product snapshot (see :func:`stage_product`) to a stored history."""
     return scd2_apply(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from velomart.operators.latest import number_snapshots
 from velomart.operators.scd import resolve_late_members, scd2_backfill
 from velomart.plans import audits, dimensions, fact, marts, reports
-from velomart.plans.cleanse import MODEL_SOURCES, clean, quarantine, rule_metrics, stamp_processing
+from velomart.plans.cleanse import MODEL_SOURCES, STAMPS, quarantine, rule_metrics, stored_form
 from velomart.session import new_run_folder, prepare
 from velomart.sources.files import clustered
 
@@ -104,9 +104,8 @@ class SalesWarehouse:
     # ------------------------------------------------------------------ silver
 
     def clean(self, source: str) -> DataFrame:
-        """Cleansed rows of ``source`` (stored with their processing time)."""
-        stored = self._layer(f"clean_{source}", lambda: stamp_processing(clean(self.raw(source), source)))
-        return stored.drop("processed_at")
+        """Cleansed rows of ``source`` (stored with their ingestion and processing times)."""
+        return self._layer(f"clean_{source}", lambda: stored_form(self.raw(source), source)).drop(*STAMPS)
 
     def quarantine(self, source: str) -> DataFrame:
         return quarantine(self.raw(source), source)
@@ -297,7 +296,8 @@ class SalesWarehouse:
 
     # ------------------------------------------------------------------ audits
 
-    def gold_tables(self) -> dict:
+    def dimension_tables(self) -> dict:
+        """Each dimension with its business key, surrogate key and whether it keeps versions."""
         return {
             "dim_date": (self.dim_date(), ["date_key"], None, False),
             "dim_promotion": (self.dim_promotion(), ["special_offer_id"], "promotion_key", False),
@@ -305,9 +305,11 @@ class SalesWarehouse:
             "dim_customer": (self.dim_customer(), ["customer_id"], "customer_key", True),
             "dim_currency": (self.dim_currency(), ["currency_rate_id"], "currency_key", True),
             "dim_sales_territory": (self.dim_sales_territory(), ["territory_id"], "sales_territory_key", True),
-            "fact_internet_sales": (self.fact_internet_sales(), fact.GRAIN, None, False),
         }
 
+    def gold_tables(self) -> dict:
+        return {**self.dimension_tables(), "fact_internet_sales": (self.fact_internet_sales(), fact.GRAIN, None, False)}
+
     def audit(self, name: str) -> DataFrame:
         """An audit by name; violation columns are zero for a faithful load."""
         f = self.fact_internet_sales

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velomart.plans.cleanse import clean, stamp_processing
+from velomart.plans.cleanse import STAMPS, stored_form
 from velomart.sources.ingest import source_schema, landing_paths, stream_deliveries
 
 
@@ -27,7 +27,7 @@ def stream_cleanse(
     schema = source_schema(spark, paths)
     table = f"{state_root.rstrip('/')}/silver/{source}"
     query = (
-        stamp_processing(clean(stream_deliveries(spark, paths.deliveries, schema, max_files_per_trigger), source))
+        stored_form(stream_deliveries(spark, paths.deliveries, schema, max_files_per_trigger), source)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{state_root.rstrip('/')}/checkpoints/silver_{source}")
         .trigger(availableNow=True)
@@ -38,5 +38,5 @@ def stream_cleanse(
 
 
 def read_cleansed(spark: SparkSession, table: str) -> DataFrame:
-    """The appended cleansed rows, without the processing stamp."""
-    return spark.read.option("mergeSchema", "true").parquet(table).drop("processed_at")
+    """The appended cleansed rows, without their ingestion and processing times."""
+    return spark.read.option("mergeSchema", "true").parquet(table).drop(*STAMPS)
