@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velomart.session import new_run_folder
@@ -41,14 +41,32 @@ def crc_fold(doc_id: Column | str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
 
 
-def only_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``ids``, every column as it was.
+def first_by_hash(rows: DataFrame, group: str, count: int, parts: int = 200) -> DataFrame:
+    """The ``count`` rows of each ``group`` with the lowest hash of ``doc_id``, numbered by ``place``.
 
-    A null id matches a null id.  Rows equal in ``doc_id`` and ``text`` stay once.
+    They are chosen in ``parts`` of a group first, so one task ranks at most
+    ``parts * count`` rows, however many a group has.
     """
-    wanted = ids.select(F.col("doc_id").alias("_wanted_id"))
-    kept = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_wanted_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    within = Window.partitionBy(group, F.pmod(F.hash("doc_id"), F.lit(parts))).orderBy(*order)
+    early = rows.withColumn("place", F.row_number().over(within)).where(F.col("place") <= count)
+    return early.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("place") <= count)
+
+
+def row_key(text_sha256: Column | None = None) -> Column:
+    """A row's ``doc_id`` and text as one short string; keys sort by id if ids are whole and not negative.
+
+    Ids may repeat or be null, so the text's digest is part of it.  A null text is an empty one.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256) if text_sha256 is None else text_sha256
+    return F.concat(F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("none")), F.lit(":"), digest)
+
+
+def only_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each :func:`row_key` in the column ``key``, every column as it was."""
+    name = free_name(docs, "_key")
+    kept = docs.withColumn(name, row_key()).join(keys.select(F.col("key").alias(name)).distinct(), name, "left_semi")
+    return kept.dropDuplicates([name]).select(*[F.col(f"`{column}`") for column in docs.columns])
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm.common import documents, only_documents, stored
+from velomart.llm.common import documents, only_rows, row_key, stored
 
 #: A chunk ends at the first sentence or line end past 1,024 characters, or at 8,192.
 CHUNK_PATTERN = r"(?s).{1024,8192}?(?<=[.!?\n]\s)|.{1,8192}"
@@ -70,4 +70,4 @@ def text_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of equal texts, columns as they were."""
-    return only_documents(docs, duplicate_groups(docs).where("kept").select("doc_id"))
+    return only_rows(docs, duplicate_groups(docs).where("kept").select(row_key(F.col("text_sha256")).alias("key")))

@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velomart.llm.common import crc_fold, documents, free_name, stored
+from velomart.llm.common import crc_fold, documents, first_by_hash, free_name, stored
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -207,8 +207,7 @@ def learn_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_
     text or language teach nothing.  Without any, the model knows no language.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "lang", "text")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
+    chosen = first_by_hash(labelled.select("doc_id", "lang"), "lang", per_language)
     sample = stored(labelled.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").repartition(8), "labelled-texts")
     counted = sample.mapInArrow(_count_strings, "lang string, first long, second long, uses long")
     table = counted.groupBy("lang", "first", "second").agg(F.sum("uses").alias("uses")).toPandas()

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.llm.common import documents, only_documents, stored
+from velomart.llm.common import documents, only_rows, row_key, stored
 from velomart.llm.components import connected_components
 
 BITS = 64
@@ -187,12 +187,14 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, max_
     only if no linked document has an id.  Repeated rows get equal results.
     """
     coded = stored(fingerprints(docs, words_each), "fingerprints")
-    codes = stored(coded.groupBy("code").agg(F.min("doc_id").alias("rep")), "codes")
-    links = stored(close_codes(codes.where("rep is not null"), max_bits), "links")
+    # Fingerprints are linked, not documents, so one whose documents have no id still joins others.
+    codes = stored(coded.groupBy("code").agg(F.min("doc_id").alias("first_id")), "codes")
+    links = stored(close_codes(codes.select("code", F.col("code").alias("rep")), max_bits), "links")
     parts = connected_components(links)
-    groups = codes.join(parts, codes["rep"] == parts["node"], "left").select(
-        F.col("code").alias("_code"), F.coalesce("component", "rep").alias("component_id")
-    )
+    joined = codes.join(parts, codes["code"] == parts["node"], "left")
+    joined = joined.select(F.col("code").alias("_code"), F.coalesce("component", "code").alias("part"), "first_id")
+    smallest = joined.groupBy("part").agg(F.min("first_id").alias("component_id"))
+    groups = joined.join(smallest, "part").select("_code", "component_id")
     hexed = F.lower(F.lpad(F.hex("code"), 16, "0"))
     return coded.join(groups, F.col("code") == F.col("_code")).select("doc_id", hexed.alias("fingerprint"), "component_id")
 
@@ -204,4 +206,5 @@ def document_components(spark: SparkSession, root: str) -> DataFrame:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, columns as they were."""
-    return only_documents(docs, near_duplicate_groups(docs).where("doc_id <=> component_id").select("doc_id"))
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    return only_rows(docs, near_duplicate_groups(keyed).where("doc_id = component_id").select(F.col("doc_id").alias("key")))

@@ -15,11 +15,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velomart.llm.common import crc_fold, documents, stored
+from velomart.llm.common import crc_fold, documents, first_by_hash, stored
 from velomart.llm.language_id import LanguageModel, Scorer, learn_languages
 
 BUCKETS, SIZE = 1 << 19, 8
@@ -202,8 +202,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, languages
     than 0 and 1 are left out; without both kinds there is no network.
     """
     labelled = labels.where(usable & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = stored(labelled.withColumn("place", place).where(F.col("place") <= per_label), "toxicity-labels")
+    chosen = stored(first_by_hash(labelled, "toxic", per_label), "toxicity-labels")
     counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id").toPandas()
     toxic = sample["toxic"].to_numpy() == 1
