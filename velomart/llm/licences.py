@@ -77,6 +77,28 @@ SENTENCES = {
     ),
     "gpl-2-or-later": "either version 2 of the license or at your option any later version",
     "gpl-3-or-later": "either version 3 of the license or at your option any later version",
+    "lgpl-terms": (
+        "you can redistribute it and/or modify it under the terms of the gnu lesser general public license as published by the free"
+        " software foundation"
+    ),
+    "lgpl-2.1-terms": (
+        "you can redistribute it and/or modify it under the terms of the gnu lesser general public license as published by the free"
+        " software foundation either version 2.1 of the license or at your option any later version"
+    ),
+    "lgpl-3-terms": (
+        "you can redistribute it and/or modify it under the terms of the gnu lesser general public license as published by the free"
+        " software foundation either version 3 of the license or at your option any later version"
+    ),
+    "agpl-3-terms": (
+        "you can redistribute it and/or modify it under the terms of the gnu affero general public license as published by the free"
+        " software foundation either version 3 of the license or at your option any later version"
+    ),
+    "agpl-terms": (
+        "you can redistribute it and/or modify it under the terms of the gnu affero general public license as published by the free"
+        " software foundation"
+    ),
+    "lgpl-2.1-or-later": "either version 2.1 of the license or at your option any later version",
+    "cc0-waiver": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
     "mpl-2-notice-published": "this source code form is subject to the terms of the mozilla public license v. 2.0",
     "mpl-2-notice": "this source code form is subject to the terms of the mozilla public license v 2.0",
     "cc-by-4-notice": "licensed under cc by 4.0",
@@ -113,6 +135,13 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-free", "gpl-3-terms"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "gpl-2-or-later"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-terms", "gpl-3-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-terms"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "lgpl-2.1-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-terms"]),
+    ("LGPL-3.0-or-later", ["lgpl-terms", "gpl-3-or-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3-terms"]),
+    ("AGPL-3.0-or-later", ["agpl-terms", "gpl-3-or-later"]),
+    ("CC0-1.0", ["cc0-waiver"]),
     ("MPL-2.0", ["mpl-2-notice"]),
     ("MPL-2.0", ["mpl-2-notice-published"]),
     ("CC-BY-4.0", ["cc-by-4-notice"]),
@@ -129,20 +158,34 @@ RULES = [
     ("CC-BY-ND-4.0", ["cc-by-nd-4-short"]),
     ("Unlicense", ["unlicense"]),
 ]
+# A line that names a licence by its identifier is a sentence of its own.
+for _licence in sorted({licence for licence, _ in RULES}):
+    SENTENCES[f"spdx-{_licence}"] = f"spdx-license-identifier {_licence.lower()}"
+    RULES.append((_licence, [f"spdx-{_licence}"]))
+
+#: Sentences that name a holder or a work, as patterns, and how they read with the names left out.
+SLOTS = {
+    r"neither the names? of .{1,200}? nor the names? of (?:its|their|any) contributors": "neither the name of the copyright holder nor the names of its contributors",
+    r"^to the extent possible under law .{1,200}? has waived all copyright and related or neighboring rights to .{1,200}$": SENTENCES["cc0-waiver"],
+}
+IDENTIFIER_LINE = r"(?i)SPDX-License-Identifier:[ \t]*\(?([\w.+-]+)"
 #: The longer rule of a pair applies alone.
 INSTEAD_OF = {"BSD-3-Clause": "BSD-2-Clause"}
 
 #: Comment marks at the start of a line, and those that close a comment at its end.
 COMMENT = r"(?m)^[ \t]*(?://+|--+|/\*+|\*+/?|#+|;+|%+|<!--)[ \t]*|(?:\*/|-->)[ \t]*$"
-#: A sentence ends at its mark, but not after the "v." of a version, at a blank line, or before a line that opens as licence sentences do.
-SENTENCE_END = r"(?<=[.!?;:])(?!(?<=\b[vV]\.)\s+\d)\s+|\n\s*\n|\n(?=[\s*#/-]*(?:Licensed|Released|This|Permission|Redistribution|Neither|Unless|You|The|Copyright)\b)"
+#: A sentence ends at its mark, but not after the "v." of a version or in a name before "nor", at a blank line, or before a line that opens as licence sentences do.
+SENTENCE_END = r"(?<=[.!?;:])(?!(?<=\b[vV]\.)\s+\d)(?!\s+nor\b)\s+|\n\s*\n|\n(?=[\s*#/-]*(?:Licensed|Released|This|Permission|Redistribution|Neither|Unless|You|The|Copyright)\b)"
 
 
 def _normalised(sentence: Column) -> Column:
     """Lower case, single spaces, no list marks, quotes, brackets or closing marks."""
     plain = F.regexp_replace(F.lower(sentence), r"[\"'“”‘’()*#,]|^\s*(?:[-/•]+|\d+[.)])\s|[.!?;:]+\s*$", " ")
     # Lines may be wrapped after a hyphen within a word.
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"(?<=\p{L})-\s+", "-"), r"\s+", " "))
+    said = F.trim(F.regexp_replace(F.regexp_replace(plain, r"(?<=\p{L})-\s+", "-"), r"\s+", " "))
+    for pattern, nameless in SLOTS.items():
+        said = F.regexp_replace(said, pattern, nameless)
+    return said
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -153,9 +196,11 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """
     known = docs.sparkSession.createDataFrame([(text, name) for name, text in SENTENCES.items()], "sentence string, name string")
     longest = 2 * max(map(len, SENTENCES.values()))
-    parts = docs.select("doc_id", F.posexplode(F.split(F.regexp_replace("text", COMMENT, ""), SENTENCE_END)).alias("place", "part"))
-    # Known sentences are of bounded length and say one of these words.
-    parts = parts.where((F.length("part") <= longest) & F.col("part").rlike(r"(?i)licen[sc]e|permi|distribut|copyright|warrant|software"))
+    plain = F.regexp_replace(F.regexp_replace("text", COMMENT, ""), IDENTIFIER_LINE, "\n\nspdx-license-identifier $1\n\n")
+    parts = docs.select("doc_id", F.posexplode(F.split(plain, SENTENCE_END)).alias("place", "part"))
+    # Known sentences say one of these words, and are of bounded length once indents are gone.
+    parts = parts.where(F.col("part").rlike(r"(?i)licen[sc]e|permi|distribut|copyright|warrant|software"))
+    parts = parts.withColumn("part", F.regexp_replace("part", r"\s+", " ")).where(F.length("part") <= longest)
     found = parts.select("doc_id", "place", _normalised(F.col("part")).alias("sentence")).join(F.broadcast(known), "sentence")
     # A sentence said again adds nothing to a rule after its first and last place.
     once = found.groupBy("doc_id", "name").agg(F.min("place").alias("first"), F.max("place").alias("last"))
