@@ -6,8 +6,11 @@ from velomart.operators.joins import lookup, missing_keys, point_in_time_join
 from velomart.operators.latest import (
     as_of_snapshots,
     carry_forward,
+    join_runs,
     latest_per_key,
+    merge_runs,
     number_snapshots,
+    runs_without,
     visible_from,
 )
 from velomart.operators.metrics import count_duplicate_keys, duplicate_keys, reaggregate, sales_metrics
@@ -43,13 +46,16 @@ __all__ = [
     "expect_quarantine",
     "gate",
     "infer_members",
+    "join_runs",
     "latest_per_key",
     "lookup",
+    "merge_runs",
     "missing_keys",
     "number_snapshots",
     "point_in_time_join",
     "reaggregate",
     "resolve_late_members",
+    "runs_without",
     "sales_metrics",
     "scd1_apply",
     "scd2_apply",

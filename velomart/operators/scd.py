@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velomart.operators.latest import FIRST, UNTIL, runs_without
 from velomart.operators.quality import QualityGateError, assert_unique
 
 VALID_FROM = "valid_from"
@@ -48,7 +49,8 @@ def scd2_backfill(
 ) -> DataFrame:
     """History of a series of snapshots.
 
-    ``staged`` holds one row per key and snapshot with ``snapshot_seq``;
+    ``staged`` holds one row per key and run of snapshots (``snapshot_seq`` to
+    ``until_seq``), or one per key and snapshot if it has no ``until_seq``;
     ``snapshots`` is the numbered snapshot table (``snapshot_ts``,
     ``snapshot_seq``, ``next_ts``).  Returns ``keys + tracked + untracked``
     plus ``valid_from`` and ``valid_to``.
@@ -58,26 +60,23 @@ def scd2_backfill(
     running sum numbers the versions; the version then spans from its first
     snapshot to the snapshot after its last one.
     """
-    times = F.broadcast(snapshots.select("snapshot_seq", "snapshot_ts", "next_ts"))
-    rows = staged.join(times, "snapshot_seq")
-    w = Window.partitionBy(*keys).orderBy("snapshot_seq")
-    prev_seq = F.lag("snapshot_seq").over(w)
+    rows = staged if UNTIL in staged.columns else staged.withColumn(UNTIL, F.col(FIRST))
+    w = Window.partitionBy(*keys).orderBy(FIRST)
+    previous = F.lag(UNTIL).over(w)
     differs = F.lit(False)
     for c in tracked:
         differs = differs | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = prev_seq.isNull() | (prev_seq != F.col("snapshot_seq") - 1) | differs
+    starts = previous.isNull() | (previous != F.col(FIRST) - 1) | differs
     numbered = rows.withColumn("_start", starts.cast("int")).withColumn(
         "_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    latest = F.struct("snapshot_seq", *[F.col(c) for c in tracked + untracked], "next_ts")
-    versions = numbered.groupBy(*keys, "_version").agg(
-        F.min("snapshot_ts").alias(VALID_FROM), F.max(latest).alias("_last")
-    )
-    return versions.select(
-        *keys,
-        *[F.col(f"_last.{c}").alias(c) for c in tracked + untracked],
-        VALID_FROM,
-        F.col("_last.next_ts").alias(VALID_TO),
+    latest = F.struct(UNTIL, *[F.col(c) for c in tracked + untracked])
+    versions = numbered.groupBy(*keys, "_version").agg(F.min(FIRST).alias(FIRST), F.max(latest).alias("_last"))
+    # One row per snapshot.
+    opened = F.broadcast(snapshots.select(FIRST, F.col("snapshot_ts").alias(VALID_FROM)))
+    closed = F.broadcast(snapshots.select(F.col(FIRST).alias(UNTIL), F.col("next_ts").alias(VALID_TO)))
+    return versions.join(opened, FIRST).withColumn(UNTIL, F.col(f"_last.{UNTIL}")).join(closed, UNTIL).select(
+        *keys, *[F.col(f"_last.{c}").alias(c) for c in tracked + untracked], VALID_FROM, VALID_TO
     )
 
 
@@ -155,21 +154,15 @@ def first_version_start(dim: DataFrame, keys: list[str], column: str = "_first_f
     return dim.withColumn(column, F.min(VALID_FROM).over(Window.partitionBy(*keys)))
 
 
-def infer_members(
-    real: DataFrame,
-    wanted: DataFrame,
-    keys: list[str],
-    fill: dict[str, Column],
-) -> DataFrame:
-    """Placeholder rows for ``wanted`` keys that ``real`` lacks.
+def infer_members(present: DataFrame, wanted: DataFrame, key: str, fill: dict[str, Column]) -> DataFrame:
+    """Placeholder rows for the snapshots in which ``present`` lacks a ``wanted`` key.
 
-    ``wanted`` holds each referenced key once (plus any grouping such as a
-    snapshot number listed in ``keys``); ``fill`` gives the placeholder's
-    other columns (NULL attributes, a fixed time, a late flag).  Returns only
-    the placeholders, to be unioned with ``real``.
+    Both tables hold runs of snapshots, ``wanted`` one for each referenced key.
+    ``fill`` gives the placeholder's other columns (NULL attributes, a fixed
+    time, a late flag).  Returns only the placeholders.
     """
-    missing = wanted.select(*keys).join(real.select(*keys), keys, "left_anti")
-    return missing.select(*keys, *[c.alias(name) for name, c in fill.items()])
+    missing = runs_without(wanted, present, key)
+    return missing.select(key, FIRST, UNTIL, *[c.alias(name) for name, c in fill.items()])
 
 
 def resolve_late_members(history: DataFrame, keys: list[str], flag: str = "is_late_arriving") -> DataFrame:

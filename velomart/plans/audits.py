@@ -340,8 +340,8 @@ def audit_staging(
     """Latest staged snapshot: rows against distinct keys; referenced keys left unresolved."""
     parts = []
     for name, (df, key) in staged.items():
-        last = df.agg(F.max("snapshot_seq").alias("snapshot_seq"))
-        latest = df.join(F.broadcast(last), "snapshot_seq")
+        last = df.agg(F.max("until_seq").alias("until_seq"))
+        latest = df.join(F.broadcast(last), "until_seq")
         counts = latest.agg(
             F.count(F.lit(1)).cast("bigint").alias("staged_rows"),
             F.countDistinct(key).cast("bigint").alias("distinct_keys"),

@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 from velomart.functions.keys import key_time, surrogate_key
 from velomart.operators.calendar import calendar
 from velomart.operators.latest import (
+    FIRST,
+    UNTIL,
     as_of_snapshots,
     carry_forward,
+    join_runs,
     latest_per_key,
+    merge_runs,
     number_snapshots,
     visible_from,
 )
@@ -149,15 +153,19 @@ def _newest_first() -> list[Column]:
     return [F.col("modified_at").desc_nulls_last(), F.col("source_file").desc_nulls_last()]
 
 
-def snapshot_rows(clean: DataFrame, key: str, snapshots: DataFrame) -> DataFrame:
-    """One row per key and snapshot (newest ``modified_at``, then source file)."""
-    one = latest_per_key(clean, [key, "extracted_at"], _newest_first())
-    times = F.broadcast(snapshots.select(F.col("snapshot_ts").alias("extracted_at"), "snapshot_seq"))
-    return one.join(times, "extracted_at")
+def member_runs(clean: DataFrame, key: str, values: list[str], snapshots: DataFrame) -> DataFrame:
+    """Runs of snapshots over which a member's ``values`` stay the same.
+
+    A snapshot's row for a key is its newest by ``modified_at``, then source
+    file.  Dealing rows out by key once serves both steps.
+    """
+    one = latest_per_key(clean.repartition(key), [key, "extracted_at"], _newest_first())
+    times = F.broadcast(snapshots.select(F.col("snapshot_ts").alias("extracted_at"), FIRST))
+    return merge_runs(one.join(times, "extracted_at"), [key], values)
 
 
 def referenced_by_snapshot(refs: DataFrame, key_col: str, ts_col: str, snapshots: DataFrame) -> DataFrame:
-    """``(key_col, snapshot_seq)`` for every snapshot at or after a key's first reference.
+    """One run for each key: the snapshots at or after its first reference.
 
     The references (order lines, headers) are reduced to distinct keys per
     delivery time before anything else, so hot keys collapse map-side.
@@ -174,7 +182,7 @@ def referenced_by_snapshot(refs: DataFrame, key_col: str, ts_col: str, snapshots
 
 
 def placeholders(
-    real: DataFrame,
+    members: DataFrame,
     wanted: DataFrame,
     key: str,
     namespace: str,
@@ -189,7 +197,7 @@ def placeholders(
         key_col: surrogate_key(namespace, F.col(key), F.lit("inferred")),
         LATE: F.lit(True),
     }
-    return infer_members(real, wanted, [key, "snapshot_seq"], fill)
+    return infer_members(members, wanted, key, fill)
 
 
 def _types(df: DataFrame) -> dict[str, str]:
@@ -212,9 +220,10 @@ def stage_product(
     lines: DataFrame,
     snapshots: DataFrame | None = None,
 ) -> DataFrame:
-    """Staged product members: one row per product and snapshot, with placeholders."""
+    """Staged product members: one row per product and run of unchanged snapshots, with placeholders."""
     snaps = snapshots if snapshots is not None else number_snapshots(product, "extracted_at")
-    prod = snapshot_rows(product, "product_id", snaps)
+    own = [c for c in PRODUCT_ATTRS if c in product.columns]
+    prod = member_runs(product, "product_id", [*own, "modified_at"], snaps)
     sub = as_of_snapshots(
         subcategory,
         ["product_subcategory_id"],
@@ -232,14 +241,13 @@ def stage_product(
         ["product_category_name", "modified_at"],
     ).withColumnRenamed("modified_at", "_cat_modified")
     staged = (
-        prod.join(sub, ["product_subcategory_id", "snapshot_seq"], "left")
-        .join(cat, ["product_category_id", "snapshot_seq"], "left")
+        join_runs(join_runs(prod, sub, "product_subcategory_id"), cat, "product_category_id")
         .withColumn("modified_at", F.greatest("modified_at", "_sub_modified", "_cat_modified"))
-        .select("product_id", "snapshot_seq", *PRODUCT_ATTRS, "modified_at")
+        .select("product_id", FIRST, UNTIL, *PRODUCT_ATTRS, "modified_at")
     )
     real = _finish_real(staged, "product_id", "dim_product", "product_key")
     wanted = referenced_by_snapshot(lines, "product_id", "extracted_at", snaps)
-    fake = placeholders(real, wanted, "product_id", "dim_product", "product_key", PRODUCT_ATTRS, _types(real))
+    fake = placeholders(prod, wanted, "product_id", "dim_product", "product_key", PRODUCT_ATTRS, _types(real))
     return real.unionByName(fake)
 
 
@@ -279,7 +287,8 @@ def _header_state(headers: DataFrame, snaps: DataFrame) -> DataFrame:
     state = carry_forward(per_bucket, ["customer_id"], ["_top", "_hdr_modified"], snaps)
     return state.select(
         "customer_id",
-        "snapshot_seq",
+        FIRST,
+        UNTIL,
         F.col("_top.ship_to_address_id").alias("address_id"),
         "_hdr_modified",
     )
@@ -295,15 +304,11 @@ def stage_customer(
 ) -> DataFrame:
     """Staged customer members: account, person, latest ship-to geography, placeholders."""
     snaps = snapshots if snapshots is not None else number_snapshots(customer, "extracted_at")
-    cust = snapshot_rows(customer, "customer_id", snaps).select(
-        "customer_id", "snapshot_seq", "extracted_at", "person_id", "store_id", "territory_id",
-        "account_number", "modified_at",
+    cust = member_runs(
+        customer, "customer_id", ["person_id", "store_id", "territory_id", "account_number", "modified_at"], snaps
     )
-    pers = latest_per_key(person, ["business_entity_id", "extracted_at"], _newest_first()).select(
-        F.col("business_entity_id").alias("person_id"),
-        "extracted_at",
-        *PERSON_ATTRS,
-        F.col("modified_at").alias("_person_modified"),
+    pers = member_runs(person, "business_entity_id", [*PERSON_ATTRS, "modified_at"], snaps).withColumnsRenamed(
+        {"business_entity_id": "person_id", "modified_at": "_person_modified"}
     )
     hdr = _header_state(headers, snaps)
     addr = as_of_snapshots(
@@ -322,22 +327,21 @@ def stage_customer(
         snaps,
         ["state_province_code", "state_province_name", "country_region_code", "modified_at"],
     ).withColumnRenamed("modified_at", "_state_modified")
+    staged = cust
+    for lookup, key in ((pers, "person_id"), (hdr, "customer_id"), (addr, "address_id"), (prov, "state_province_id")):
+        staged = join_runs(staged, lookup, key)
     staged = (
-        cust.join(pers, ["person_id", "extracted_at"], "left")
-        .join(hdr, ["customer_id", "snapshot_seq"], "left")
-        .join(addr, ["address_id", "snapshot_seq"], "left")
-        .join(prov, ["state_province_id", "snapshot_seq"], "left")
-        .withColumn(
+        staged.withColumn(
             "modified_at",
             F.greatest(
                 "modified_at", "_person_modified", "_hdr_modified", "_address_modified", "_state_modified"
             ),
         )
-        .select("customer_id", "snapshot_seq", *CUSTOMER_ATTRS, "modified_at")
+        .select("customer_id", FIRST, UNTIL, *CUSTOMER_ATTRS, "modified_at")
     )
     real = _finish_real(staged, "customer_id", "dim_customer", "customer_key")
     wanted = referenced_by_snapshot(headers, "customer_id", "extracted_at", snaps)
-    fake = placeholders(real, wanted, "customer_id", "dim_customer", "customer_key", CUSTOMER_ATTRS, _types(real))
+    fake = placeholders(cust, wanted, "customer_id", "dim_customer", "customer_key", CUSTOMER_ATTRS, _types(real))
     return real.unionByName(fake)
 
 
@@ -359,13 +363,11 @@ def dim_customer(
 def stage_territory(territory: DataFrame, headers: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
     """Staged territories per snapshot, with placeholders for header references."""
     snaps = snapshots if snapshots is not None else number_snapshots(territory, "extracted_at")
-    staged = snapshot_rows(territory, "territory_id", snaps).select(
-        "territory_id", "snapshot_seq", *TERRITORY_ATTRS, "modified_at"
-    )
+    staged = member_runs(territory, "territory_id", [*TERRITORY_ATTRS, "modified_at"], snaps)
     real = _finish_real(staged, "territory_id", "dim_sales_territory", "sales_territory_key")
     wanted = referenced_by_snapshot(headers, "territory_id", "extracted_at", snaps)
     fake = placeholders(
-        real, wanted, "territory_id", "dim_sales_territory", "sales_territory_key", TERRITORY_ATTRS, _types(real)
+        staged, wanted, "territory_id", "dim_sales_territory", "sales_territory_key", TERRITORY_ATTRS, _types(real)
     )
     return real.unionByName(fake)
 

@@ -382,7 +382,7 @@ class SalesWarehouse:
             )
         )
         currency_staged = self.dim_currency().where(F.col("valid_to").isNull()).withColumn(
-            "snapshot_seq", F.lit(1)
+            "until_seq", F.lit(1)
         )
         return audits.audit_staging(
             {
