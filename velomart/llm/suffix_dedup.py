@@ -8,10 +8,15 @@ Entries are dealt out by lead and sorted by lead, then by the bytes they cover,
 then by document.  Neighbours in that order tell which entries an earlier
 document holds in full.  Where leads agree but the bytes differ, the 50-byte
 strings themselves are compared in the same way.
+
+Bytes are compared by hashes with multipliers that each run draws anew.  Two
+different strings then agree with a chance of at most 2**-64, whatever the
+texts, so nobody can write a text that takes a passage from another.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,12 +49,26 @@ def _eights(data: bytes) -> np.ndarray:
     return found[: len(data)]
 
 
-def _strings(eights: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Hashes of the 50-byte strings that start ``at`` these positions."""
-    found = np.full(len(at), LENGTH, np.uint64)
-    for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8):
-        found = _mix(found + eights[at + offset])
-    return found
+def _new_key() -> np.ndarray:
+    """Random multipliers for two 64-bit hashes, each made of two halves."""
+    return np.frombuffer(secrets.token_bytes(4 * 32 * 8), np.uint64).reshape(4, 32)
+
+
+def _words(eights: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """The 50-byte strings that start ``at`` these positions, as numbers of eight bytes."""
+    return [eights[at + offset] for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
+
+
+def _keyed(words: list[np.ndarray], key: np.ndarray) -> np.ndarray:
+    """Hashes of rows of ``words``: sums of their 32-bit halves times random multipliers, of which the upper halves count."""
+    low, half = np.uint64(0xFFFFFFFF), np.uint64(32)
+    sums = [np.full(len(words[0]), multipliers[0]) for multipliers in key]
+    for i, word in enumerate(words):
+        lower, upper = word & low, word >> half
+        for total, multipliers in zip(sums, key):
+            total += lower * multipliers[2 * i + 1]
+            total += upper * multipliers[2 * i + 2]
+    return (sums[0] & ~low) | (sums[1] >> half)
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -92,7 +111,7 @@ def _without_known(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[~settled], rows[settled]
 
 
-def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(batches: Iterable[pa.RecordBatch], key: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Entries of all texts.  Those that the same block settles have a null lead's stand-in: ``settled``."""
     for batch in batches:
         for data, ids, places, starts in _parts(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -108,7 +127,8 @@ def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = np.minimum(np.append(first[1:], len(lowest)), places[owner + 1] - LENGTH + 1)
             inside = stop > first
             first, last, owner = first[inside], stop[inside] - 1, owner[inside]
-            body = _mix(_mix(_strings(eights, first) + _strings(eights, last)) + (last - first).astype(np.uint64))
+            # An entry's first and last string together cover all its bytes.
+            body = _keyed([*_words(eights, first), *_words(eights, last), (last - first).astype(np.uint64)], key[:2])
             spans = (first - places[owner] + starts[owner]) * RUN + last - first
             rows = np.stack([lowest[first].view(np.int64), body.view(np.int64), ids[owner], spans], axis=1)
             for found, settled in zip(_without_known(rows), (False, True)):
@@ -153,7 +173,7 @@ def _compare(entries: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("lead", "body", "doc_id").mapInArrow(_compared, "doc_id long, span long, sure boolean")
 
 
-def _open_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_strings(batches: Iterable[pa.RecordBatch], key: np.ndarray) -> Iterator[pa.RecordBatch]:
     """An entry for each 50-byte string that starts in one of the document's ``spans``."""
     for batch in batches:
         kept, size = [], 0
@@ -163,8 +183,9 @@ def _open_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             at = np.repeat(spans // RUN, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             data = (text or "").encode()
             at = np.unique(at[at <= len(data) - LENGTH])
-            found = _strings(_eights(data), at).view(np.int64)
-            kept.append(np.stack([found, np.zeros_like(at), np.full_like(at, doc_id), at * RUN], axis=1))
+            words = _words(_eights(data), at)
+            lead, body = (_keyed(words, part).view(np.int64) for part in (key[:2], key[2:]))
+            kept.append(np.stack([lead, body, np.full_like(at, doc_id), at * RUN], axis=1))
             size += len(at)
             if size > BLOCK:
                 for rows, settled in zip(_without_known(np.concatenate(kept)), (False, True)):
@@ -178,10 +199,10 @@ def _open_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of the 50-byte strings that a document with a smaller ``doc_id`` also has."""
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    entry = "lead long, body long, doc_id long, span long, settled boolean"
-    compared = stored(_compare(texts.mapInArrow(_entries, entry)), "compared-suffixes")
+    entry, key = "lead long, body long, doc_id long, span long, settled boolean", _new_key()
+    compared = stored(_compare(texts.mapInArrow(lambda batches: _entries(batches, key), entry)), "compared-suffixes")
     unsure = compared.where("not sure").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    strings = texts.join(unsure, "doc_id").mapInArrow(_open_strings, entry)
+    strings = texts.join(unsure, "doc_id").mapInArrow(lambda batches: _open_strings(batches, key), entry)
     sure = compared.where("sure").union(stored(_compare(strings).where("sure"), "compared-strings"))
     return sure.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
