@@ -50,8 +50,8 @@ def _eights(data: bytes) -> np.ndarray:
 
 
 def _new_key() -> np.ndarray:
-    """Random multipliers for two 64-bit hashes, each made of two halves."""
-    return np.frombuffer(secrets.token_bytes(4 * 32 * 8), np.uint64).reshape(4, 32)
+    """Random multipliers for three hashes of 32 bits."""
+    return np.frombuffer(secrets.token_bytes(3 * 32 * 8), np.uint64).reshape(3, 32)
 
 
 def _words(eights: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
@@ -59,8 +59,8 @@ def _words(eights: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     return [eights[at + offset] for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
 
 
-def _keyed(words: list[np.ndarray], key: np.ndarray) -> np.ndarray:
-    """Hashes of rows of ``words``: sums of their 32-bit halves times random multipliers, of which the upper halves count."""
+def _keyed(words: list[np.ndarray], key: np.ndarray) -> list[np.ndarray]:
+    """For each row of ``key``, 32-bit hashes of the rows of ``words``: sums of their 32-bit halves times random multipliers, of which the upper halves count."""
     low, half = np.uint64(0xFFFFFFFF), np.uint64(32)
     sums = [np.full(len(words[0]), multipliers[0]) for multipliers in key]
     for i, word in enumerate(words):
@@ -68,7 +68,11 @@ def _keyed(words: list[np.ndarray], key: np.ndarray) -> np.ndarray:
         for total, multipliers in zip(sums, key):
             total += lower * multipliers[2 * i + 1]
             total += upper * multipliers[2 * i + 2]
-    return (sums[0] & ~low) | (sums[1] >> half)
+    return [total >> half for total in sums]
+
+
+def _joined(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    return ((upper << np.uint64(32)) | lower).view(np.int64)
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -128,9 +132,9 @@ def _entries(batches: Iterable[pa.RecordBatch], key: np.ndarray) -> Iterator[pa.
             inside = stop > first
             first, last, owner = first[inside], stop[inside] - 1, owner[inside]
             # An entry's first and last string together cover all its bytes.
-            body = _keyed([*_words(eights, first), *_words(eights, last), (last - first).astype(np.uint64)], key[:2])
+            body = _joined(*_keyed([*_words(eights, first), *_words(eights, last), (last - first).astype(np.uint64)], key[:2]))
             spans = (first - places[owner] + starts[owner]) * RUN + last - first
-            rows = np.stack([lowest[first].view(np.int64), body.view(np.int64), ids[owner], spans], axis=1)
+            rows = np.stack([lowest[first].view(np.int64), body, ids[owner], spans], axis=1)
             for found, settled in zip(_without_known(rows), (False, True)):
                 yield _batch(found, _ENTRY, settled=np.full(len(found), settled))
 
@@ -183,9 +187,8 @@ def _open_strings(batches: Iterable[pa.RecordBatch], key: np.ndarray) -> Iterato
             at = np.repeat(spans // RUN, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             data = (text or "").encode()
             at = np.unique(at[at <= len(data) - LENGTH])
-            words = _words(_eights(data), at)
-            lead, body = (_keyed(words, part).view(np.int64) for part in (key[:2], key[2:]))
-            kept.append(np.stack([lead, body, np.full_like(at, doc_id), at * RUN], axis=1))
+            upper, lower, body = _keyed(_words(_eights(data), at), key)
+            kept.append(np.stack([_joined(upper, lower), body.view(np.int64), np.full_like(at, doc_id), at * RUN], axis=1))
             size += len(at)
             if size > BLOCK:
                 for rows, settled in zip(_without_known(np.concatenate(kept)), (False, True)):
