@@ -15,16 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velomart.plans import analyses, reports
+from velomart.operators.scd import resolve_late_members as with_real_members
+from velomart.plans import analyses, repairs, reports
 from velomart.plans.history import replay_product
-from velomart.plans.incremental import FactLoader
+from velomart.plans.incremental import FactLoader, store_by_month
 from velomart.plans.refresh import bi_refresh as refresh_bi
 from velomart.plans.validation import record_rule_counts
 from velomart.plans.warehouse import SalesWarehouse, open_warehouse
 from velomart.session import new_run_folder
 from velomart.sources.files import export_json as write_json
 from velomart.sources.files import export_summary
-from velomart.plans.cleanse import SPECS
+from velomart.plans.cleanse import SPECS, typed
 
 _OPEN: dict[tuple[str, str], SalesWarehouse] = {}
 
@@ -330,6 +331,35 @@ def fact_rule_metrics(spark: SparkSession, raw_root: str) -> DataFrame:
     return expect_metrics(warehouse(spark, raw_root).staged_fact(), FACT_RULES, "fact_internet_sales")
 
 
+def quarantine_retry(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Order lines released from quarantine once their discount percentage is read as a share.
+
+    Clean and rejected lines are stored; the released ones move from one to the other.
+    """
+    lines = typed(warehouse(spark, raw_root).raw("order_detail"), "order_detail")
+    store = repairs.RetriedQuarantine(
+        spark, new_run_folder(spark, "quarantine"), lines.schema, SPECS["order_detail"].rules, repairs.percentages_as_shares
+    )
+    store.receive(lines)
+    return store.retry().select(*QUARANTINE_COLUMNS[:-1])
+
+
+def late_member_fact_repair(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Fact lines that change from a placeholder's key to the real member's, once it has arrived.
+
+    The repaired histories and the fact, of which only affected months are rewritten, are stored.
+    """
+    wh, root = warehouse(spark, raw_root), new_run_folder(spark, "late_members")
+    histories = {name: getattr(wh, name)() for name in repairs.LATE_DIMENSIONS}
+    for name, (member, _, _) in repairs.LATE_DIMENSIONS.items():
+        with_real_members(histories[name], [member]).write.parquet(f"{root}/{name}")
+    table = store_by_month(spark, wh.fact_internet_sales(), f"{root}/fact_internet_sales")
+    repairs.replaced_keys(wh.fact_internet_sales(), wh.clean("order_detail"), wh.clean("order_header"), histories).write.parquet(f"{root}/replaced_keys")
+    replaced = spark.read.parquet(f"{root}/replaced_keys")
+    repairs.repair_stored_fact(table, replaced)
+    return replaced
+
+
 # ---------------------------------------------------------------- audits
 
 

@@ -1066,7 +1066,60 @@ SELECT a.p AS product_id_a, b.p AS product_id_b, count(*) AS order_count, any_va
 FROM l a JOIN l b ON a.o = b.o AND a.p < b.p JOIN n na ON na.p = a.p JOIN n nb ON nb.p = b.p GROUP BY a.p, b.p"""
 
 
+_RELEASED_COLUMNS = """sales_order_id, sales_order_detail_id, order_quantity, product_id, special_offer_id, unit_price,
+  unit_price_discount, line_total, modified_at, source_file, extracted_at"""
+
+QUARANTINE_RETRY_SQL = f"""
+WITH q AS ({EXPECT_QUARANTINE_SQL}),
+shares AS (
+  SELECT * REPLACE (CAST(round(unit_price_discount / 100.0, 4) AS DECIMAL(18,4)) AS unit_price_discount)
+  FROM (SELECT * REPLACE (CAST(unit_price_discount AS DECIMAL(18,4)) AS unit_price_discount) FROM q)
+  WHERE unit_price_discount > 1 AND unit_price_discount <= 100
+),
+repaired AS (
+  SELECT * REPLACE (TRY_CAST(round(
+    unit_price * CAST(1 - unit_price_discount AS DECIMAL(5,4)) * CAST(order_quantity AS DECIMAL(10,0)), 4) AS DECIMAL(18,4)) AS line_total)
+  FROM shares
+)
+SELECT {_RELEASED_COLUMNS} FROM repaired WHERE {" AND ".join(rule for _, rule in _DETAIL_RULES)}
+"""
+
+
+def _with_real_keys(dim: str, member: str, key: str) -> str:
+    """A history's keys and intervals, a placeholder with the key of the real version after it."""
+    return f"""SELECT {member}, valid_from, valid_to,
+  CASE WHEN is_late_arriving AND NOT lead(is_late_arriving) OVER w THEN lead({key}) OVER w ELSE {key} END AS {key}
+  FROM {dim} WINDOW w AS (PARTITION BY {member} ORDER BY valid_from)"""
+
+
+def _rebooked(dimension: str, history: str, member: str, key: str, line_member: str) -> str:
+    return f"""SELECT f.sales_order_id, f.sales_order_detail_id, '{dimension}' AS dimension_name, {line_member} AS member_id,
+  f.{key} AS placeholder_key, {_pit(history, member, key, line_member)} AS member_key
+  FROM f JOIN o USING (sales_order_id) JOIN l ON l.sales_order_id = f.sales_order_id AND l.sales_order_detail_id = f.sales_order_detail_id"""
+
+
+LATE_MEMBER_FACT_REPAIR_SQL = f"""
+WITH f AS ({FACT_INTERNET_SALES_SQL}),
+o AS (SELECT * FROM ({CLEAN_ORDER_HEADER_SQL})
+      QUALIFY row_number() OVER (PARTITION BY sales_order_id ORDER BY modified_at DESC, extracted_at DESC) = 1),
+l AS (SELECT * FROM ({CLEAN_ORDER_DETAIL_SQL})
+      QUALIFY row_number() OVER (PARTITION BY sales_order_id, sales_order_detail_id ORDER BY modified_at DESC, extracted_at DESC) = 1),
+dc AS ({DIM_CUSTOMER_SQL}), dp AS ({DIM_PRODUCT_SQL}), ds AS ({DIM_SALES_TERRITORY_SQL}),
+rc AS ({_with_real_keys("dc", "customer_id", "customer_key")}),
+rp AS ({_with_real_keys("dp", "product_id", "product_key")}),
+rs AS ({_with_real_keys("ds", "territory_id", "sales_territory_key")}),
+booked AS (
+  {_rebooked("dim_customer", "rc", "customer_id", "customer_key", "o.customer_id")}
+  UNION ALL {_rebooked("dim_product", "rp", "product_id", "product_key", "l.product_id")}
+  UNION ALL {_rebooked("dim_sales_territory", "rs", "territory_id", "sales_territory_key", "o.territory_id")}
+)
+SELECT * FROM booked WHERE member_key <> placeholder_key
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "quarantine_retry": QUARANTINE_RETRY_SQL,
+    "late_member_fact_repair": LATE_MEMBER_FACT_REPAIR_SQL,
     "mart_order_line_exact_metrics": MART_ORDER_LINE_EXACT_METRICS_SQL,
     "sales_restatement": SALES_RESTATEMENT_SQL,
     "customer_contacts": CUSTOMER_CONTACTS_SQL,
