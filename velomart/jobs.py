@@ -25,6 +25,7 @@ from velomart.plans.warehouse import SalesWarehouse, open_warehouse
 from velomart.session import new_run_folder
 from velomart.sources.files import export_json as write_json
 from velomart.sources.files import export_summary
+from velomart.sources.layout import files_read, interleaved
 from velomart.plans.cleanse import SPECS, typed
 
 _OPEN: dict[tuple[str, str], SalesWarehouse] = {}
@@ -344,6 +345,14 @@ def quarantine_retry(spark: SparkSession, raw_root: str) -> DataFrame:
     return store.retry().select(*QUARANTINE_COLUMNS[:-1])
 
 
+def clustered_fact(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The fact stored so that filters on date, product and customer all skip files; how much such filters read."""
+    filtered = ["order_date_key", "product_key", "customer_key"]
+    path = f"{new_run_folder(spark, 'clustered')}/fact_internet_sales"
+    interleaved(warehouse(spark, raw_root).fact_internet_sales(), filtered).write.parquet(path)
+    return files_read(spark.read.parquet(path), filtered)
+
+
 def late_member_fact_repair(spark: SparkSession, raw_root: str) -> DataFrame:
     """Fact lines that change from a placeholder's key to the real member's, once it has arrived.
 

@@ -236,7 +236,7 @@ def audit_rates(marts: dict[str, DataFrame], tolerance: float = 1e-9) -> DataFra
             ("discount_rate", "discount_amount", "gross_sales_amount"),
         ]:
             d = F.col(den).cast("double")
-            expected = F.col(num).cast("double") / d
+            expected = F.try_divide(F.col(num).cast("double"), d)
             nonzero = F.coalesce(d != 0, F.lit(False))
             mismatch = nonzero & F.col(ratio).isNotNull() & (
                 F.abs(F.col(ratio) - expected) > F.lit(tolerance) * F.greatest(F.abs(expected), F.lit(1e-300))
