@@ -1,9 +1,13 @@
 """Large tables are shuffled no more often than their joins need."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from velomart.functions.parse import ISO_T, parse_timestamp
 from velomart.plans.fact import stage_fact
+from velomart.session import new_run_folder
+from velomart.sources.files import export_json, read_json_folder
 
 
 def history(spark, member, key):
@@ -45,3 +49,18 @@ def test_timestamps_parse_as_by_their_pattern(spark):
     found = rows.select("text", parse_timestamp("text").cast("string").alias("found"), by_pattern.cast("string").alias("expected")).collect()
     assert [r["text"] for r in found if r["found"] != r["expected"]] == []
     assert sum(r["found"] is not None for r in found) == 6
+
+
+def test_exported_json_is_no_larger_than_the_table(spark):
+    rows = spark.range(20_000).selectExpr("id AS a_rather_long_column_name", "CAST(NULL AS string) AS missing")
+    root = new_run_folder(spark, "export")
+    rows.write.parquet(f"{root}/table")
+    path = export_json({"rows": rows}, root)["rows"]
+
+    def size(folder):
+        return sum(file.stat().st_size for file in Path(folder).glob("part-*"))
+
+    assert size(path) < 1.5 * size(f"{root}/table")
+    back = read_json_folder(spark, path)
+    assert back.columns == ["a_rather_long_column_name"] and back.count() == back.distinct().count() == 20_000
+    assert back.select("_metadata.file_path").distinct().count() == 10
