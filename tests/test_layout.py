@@ -36,3 +36,12 @@ def test_empty_table_and_single_values(spark):
     rows = spark.range(10).select(F.lit(1).alias("day"), F.lit("p").alias("product"), F.lit(None).cast("int").alias("customer"))
     assert interleaved(rows, BY).count() == 10
     assert interleaved(rows.limit(0), BY).count() == 0
+
+
+def test_filters_are_measured_reading_one_column_at_a_time(spark):
+    path = new_run_folder(spark, "layout")
+    spark.range(50).selectExpr("id AS day", "CAST(id % 7 AS string) AS product", "id % 5 AS customer").write.parquet(path)
+    found = files_read(spark.read.parquet(path), ["day", "product", "customer"])
+    read = [line.split("ReadSchema: ")[1].count(":") for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema: " in line]
+    assert sorted(read) == [1, 1, 1, 3]
+    assert {r.column_name: r.filters for r in found.collect()} == {"day": 50, "product": 7, "customer": 5}

@@ -14,9 +14,12 @@ BITS = 6
 FILE_ROWS, LEAST_FILES = 5_000_000, 64
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    """A number in the order of the column's values: a text's first six bytes, NULL before all others."""
-    value = F.col(f"`{column}`")
+def _as_number(df: DataFrame, column: str, value: Column | None = None) -> Column:
+    """A number in the order of the column's values: a text's first six bytes, NULL before all others.
+
+    ``value`` stands for the column's own values if it is not given.
+    """
+    value = F.col(f"`{column}`") if value is None else value
     if df.schema[column].dataType.simpleString() == "string":
         value = F.conv(F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 6)), 12, "0"), 16, 10)
     return F.coalesce(value.cast("double"), F.lit(-1e300))
@@ -47,6 +50,13 @@ def interleaved(df: DataFrame, by: list[str], files: int | None = None) -> DataF
     return placed.repartitionByRange(files, "_place", *by).sortWithinPartitions("_place", *by).select(*df.columns)
 
 
+def _most_frequent(stored: DataFrame, column: str, count: int) -> DataFrame:
+    """The ``count`` most frequent values of a column as text, each with its number."""
+    counted = stored.select(F.col(f"`{column}`").alias("key")).where("key is not null").groupBy("key").count()
+    value, place = F.col("key").cast("string").alias("value"), _as_number(stored, column, F.col("key")).alias("place")
+    return counted.select(F.lit(column).alias("column_name"), value, place, "count").orderBy(F.desc("count"), "value").limit(count)
+
+
 def files_read(stored: DataFrame, by: list[str], filters: int = 100) -> DataFrame:
     """How many files of a ``stored`` table an equality filter on each column of ``by`` has to read.
 
@@ -54,14 +64,19 @@ def files_read(stored: DataFrame, by: list[str], filters: int = 100) -> DataFram
     the lowest and highest value of every file: ``column_name``, ``files``,
     ``filters``, ``mean_files_read`` and ``share_read``.
     """
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), _as_number(stored, c).alias("place")) for c in by])
-    rows = stored.select(F.col("_metadata.file_path").alias("file"), F.inline(cells)).where("value is not null")
-    spans = rows.groupBy("column_name", "file").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-    counted = rows.groupBy("column_name", "value", "place").count()
-    common = reduce(
-        DataFrame.unionByName,
-        [counted.where(F.col("column_name") == c).orderBy(F.desc("count"), "value").limit(filters) for c in by],
-    )
+    # The numbers rise with the values, so only each file's lowest and highest value and each distinct value need one.
+    ends = [end(f"`{c}`").alias(f"{name}_{i}") for i, c in enumerate(by) for name, end in (("low", F.min), ("high", F.max))]
+    files = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(*ends)
+    cells = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"low_{i}").isNotNull().alias("filled"),
+            *[_as_number(stored, c, F.col(f"{name}_{i}")).alias(name) for name in ("low", "high")],
+        )
+        for i, c in enumerate(by)
+    ]
+    spans = files.select("file", F.inline(F.array(*cells))).where("filled")
+    common = reduce(DataFrame.unionByName, [_most_frequent(stored, c, filters) for c in by])
     # At most ``filters`` values a column.
     probes = F.broadcast(common.select("column_name", "value", "place"))
     read = spans.join(probes, "column_name").groupBy("column_name").agg(
