@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from velomart.functions.parse import ISO_T, parse_timestamp
 from velomart.plans.fact import stage_fact
+from velomart.plans.refresh import changed_rows
 from velomart.session import new_run_folder
 from velomart.sources.files import export_json, read_json_folder
 
@@ -64,3 +65,18 @@ def test_exported_json_is_no_larger_than_the_table(spark):
     back = read_json_folder(spark, path)
     assert back.columns == ["a_rather_long_column_name"] and back.count() == back.distinct().count() == 20_000
     assert back.select("_metadata.file_path").distinct().count() == 10
+
+
+def test_changed_rows_are_counted_without_dealing_out_whole_rows(spark):
+    schema = "a string, b string, n double"
+    before = spark.createDataFrame([("x", None, 1.0), ("x", None, 1.0), ("y", "z", 0.0), (None, None, None), ("k", "k", 2.0)], schema)
+    after = spark.createDataFrame([(None, "x", 1.0), ("x", None, 1.0), ("y", "z", -0.0), (None, None, None), ("k", "k", 3.0), ("k", "k", 3.0)], schema)
+    found = changed_rows(before, after)
+    assert found.first().asDict() == {"rows_added": 3, "rows_removed": 2}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert dealt and not any("a#" in line or "b#" in line for line in dealt)
+    first = changed_rows(None, after)
+    assert first.first().asDict() == {"rows_added": 6, "rows_removed": 0}
+    assert "hashpartitioning" not in first._jdf.queryExecution().executedPlan().toString()
+    assert changed_rows(before, after.limit(0)).first().asDict() == {"rows_added": 0, "rows_removed": 5}
